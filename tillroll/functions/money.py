@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import LINE_AMOUNT, NET_PRICE
 
-_ONE = F.lit(1).cast("decimal(1,0)")
 
 
 def _c(c: Column | str) -> Column:
@@ -21,7 +20,7 @@ def _c(c: Column | str) -> Column:
 
 def net_unit_price(unit_price: Column | str = "unit_price", discount: Column | str = "discount_pct") -> Column:
     """unit_price x (1 - discount), exact and never rounded: decimal(19,6)."""
-    return (_c(unit_price) * (_ONE - _c(discount))).cast(NET_PRICE)
+    return (_c(unit_price) * (F.lit(1).cast("decimal(1,0)") - _c(discount))).cast(NET_PRICE)
 
 
 def line_revenue(quantity: Column | str = "quantity", net_price: Column | str = "net_unit_price") -> Column:

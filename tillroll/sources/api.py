@@ -24,10 +24,13 @@ def _parsed(responses: DataFrame) -> DataFrame:
 
 def _unnest(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per element of each response's data array."""
+    # The outer form keeps the optimizer from inferring a filter on the
+    # parsed array, which it would push below the parse and so parse every
+    # body again; empty and missing arrays are dropped by the index test.
     return (
         _parsed(responses)
-        .where(F.col("_env.data").isNotNull())
-        .select(*keep, F.posexplode("_env.data").alias("element_index", "_sale"))
+        .select(*keep, F.posexplode_outer("_env.data").alias("element_index", "_sale"))
+        .where(F.col("element_index").isNotNull())
         .select(*[F.col(f"_sale.{n}").alias(n) for n in _API_FIELDS], *keep, "element_index")
     )
 

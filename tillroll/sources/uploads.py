@@ -9,7 +9,7 @@ version.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
@@ -41,48 +41,76 @@ DEFAULTS: dict[str, str] = {
 VERSION = ["file_name", "uploaded_at"]
 
 
-def _index_of(header: Column, name: str) -> Column:
-    """1-based position of ``name`` in the normalized header, or NULL."""
-    return F.nullif(F.array_position(header, F.lit(name)), F.lit(0)).cast("int")
+def synonym_table(spark: SparkSession, synonyms: dict[str, list[str]] | None = None) -> DataFrame:
+    """(name, canonical, priority): priority 0 for the canonical name itself,
+    then 1, 2, ... for its synonyms in list order. A fixed, small table."""
+    rows = []
+    for canon, alts in (synonyms or SYNONYMS).items():
+        rows.append((canon, canon, 0))
+        rows.extend((alt, canon, i + 1) for i, alt in enumerate(alts))
+    return spark.createDataFrame(rows, "name string, canonical string, priority int")
 
 
-def header_mapping(upload_lines: DataFrame, synonyms: dict[str, list[str]] | None = None) -> DataFrame:
-    """One row per file version: the raw header fields and, per canonical
-    column, the 1-based field index that maps to it (NULL when absent).
+def header_fields(upload_lines: DataFrame) -> DataFrame:
+    """(file_name, uploaded_at, field_index, header): one row per field of
+    each file version's header line, counting from 0."""
+    return (
+        upload_lines.where(F.col("line_no") == 0)
+        .select(*VERSION, F.posexplode(csv_fields(F.col("line"))).alias("field_index", "header"))
+        .withColumn("field_index", F.col("field_index").cast("int"))
+    )
 
-    A canonical name present in the header beats every synonym; otherwise the
-    first synonym in list order that is present wins.
+
+def chosen_fields(upload_lines: DataFrame, synonyms: dict[str, list[str]] | None = None) -> DataFrame:
+    """(file_name, uploaded_at, canonical, field_index) for every canonical
+    column a file version's header provides.
+
+    Header fields are compared lower-cased and trimmed against the synonym
+    table; per canonical column the best match wins: the canonical name
+    itself, else the earliest synonym in list order, else the earlier field.
+    The synonym table has a fixed size, so it is broadcast.
     """
-    synonyms = synonyms or SYNONYMS
-    headers = upload_lines.where(F.col("line_no") == 0).select(
-        *VERSION, csv_fields(F.col("line")).alias("header_fields")
+    fields = header_fields(upload_lines).withColumn("_name", F.lower(F.trim(F.col("header"))))
+    syn = F.broadcast(synonym_table(upload_lines.sparkSession, synonyms))
+    cand = fields.join(syn, fields["_name"] == syn["name"], "inner")
+    return (
+        cand.groupBy(*VERSION, "canonical")
+        .agg(F.min(F.struct("priority", "field_index")).alias("_best"))
+        .select(*VERSION, "canonical", F.col("_best.field_index").alias("field_index"))
     )
-    norm = F.transform("header_fields", lambda h: F.lower(F.trim(h)))
-    headers = headers.withColumn("_norm", norm)
-    idx = {
-        canon: F.coalesce(*[_index_of(F.col("_norm"), n) for n in [canon, *alts]])
-        for canon, alts in synonyms.items()
-    }
-    return headers.select(
-        *VERSION, "header_fields", F.struct(*[v.alias(k) for k, v in idx.items()]).alias("idx")
+
+
+def header_mapping(upload_lines: DataFrame, synonyms: dict[str, list[str]] | None = None) -> DataFrame:
+    """One row per file version with ``idx``: a map from each canonical
+    column its header provides to the 1-based field position. A version
+    whose header maps nothing has an empty map."""
+    versions = upload_lines.where(F.col("line_no") == 0).select(*VERSION).distinct()
+    chosen = (
+        chosen_fields(upload_lines, synonyms)
+        .groupBy(*VERSION)
+        .agg(F.map_from_entries(F.collect_list(F.struct("canonical", (F.col("field_index") + 1).alias("pos")))).alias("idx"))
+    )
+    return versions.join(chosen, VERSION, "left").select(
+        *VERSION, F.coalesce("idx", F.create_map().cast("map<string,int>")).alias("idx")
     )
 
 
 def map_column_synonyms(upload_lines: DataFrame, synonyms: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per file version and header field with the canonical name it
     maps to (NULL when unmapped); ``field_index`` counts from 0."""
-    m = header_mapping(upload_lines, synonyms)
-    names = list((synonyms or SYNONYMS).keys())
-    pos = F.col("field_index") + 1
-    canonical = F.coalesce(*[F.when(F.col(f"idx.{n}") == pos, F.lit(n)) for n in names])
-    return m.select(*VERSION, F.posexplode("header_fields").alias("field_index", "header"), "idx").select(
-        *VERSION, F.col("field_index").cast("int"), "header", canonical.alias("canonical")
+    fields = header_fields(upload_lines)
+    chosen = chosen_fields(upload_lines, synonyms)
+    return fields.join(chosen, [*VERSION, "field_index"], "left").select(
+        *VERSION, "field_index", "header", "canonical"
     )
 
 
+def _has(idx: Column, c: str) -> Column:
+    return F.coalesce(F.map_contains_key(idx, F.lit(c)), F.lit(False))
+
+
 def _missing(idx: Column) -> Column:
-    arr = F.array(*[F.when(idx[c].isNull(), F.lit(c)) for c in S.REQUIRED_UPLOAD_COLUMNS])
-    return F.filter(arr, lambda x: x.isNotNull())
+    return F.filter(F.array(*[F.lit(c) for c in S.REQUIRED_UPLOAD_COLUMNS]), lambda c: ~F.coalesce(F.map_contains_key(idx, c), F.lit(False)))
 
 
 def require_columns(upload_lines: DataFrame) -> DataFrame:
@@ -98,7 +126,7 @@ def fill_default_columns(upload_lines: DataFrame) -> DataFrame:
     m = header_mapping(upload_lines).where(F.size(_missing(F.col("idx"))) == 0)
     rows = F.array(
         *[
-            F.when(F.col(f"idx.{c}").isNull(), F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("default_value")))
+            F.when(~_has(F.col("idx"), c), F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("default_value")))
             for c, v in DEFAULTS.items()
         ]
     )
@@ -137,9 +165,9 @@ def scan_uploads(upload_lines: DataFrame) -> DataFrame:
     lines = body.join(versions, VERSION, "inner").withColumn("_f", csv_fields(F.col("line")))
 
     def raw(c: str) -> Column:
-        v = F.nullif(F.try_element_at(F.col("_f"), F.col(f"idx.{c}")), F.lit(""))
+        v = F.nullif(F.try_element_at(F.col("_f"), F.try_element_at(F.col("idx"), F.lit(c))), F.lit(""))
         if c in DEFAULTS:
-            v = F.when(F.col(f"idx.{c}").isNull(), F.lit(DEFAULTS[c])).otherwise(v)
+            v = F.when(~_has(F.col("idx"), c), F.lit(DEFAULTS[c])).otherwise(v)
         return v
 
     typed = {
@@ -158,7 +186,7 @@ def scan_uploads(upload_lines: DataFrame) -> DataFrame:
     out = lines.select(*[v.alias(k) for k, v in typed.items()], "file_name", "line_no", "idx")
     derived = line_revenue("quantity", net_unit_price("unit_price", "discount_pct"))
     out = out.withColumn(
-        "total_amount", F.when(F.col("idx.total_amount").isNull(), derived).otherwise(F.col("total_amount"))
+        "total_amount", F.when(~_has(F.col("idx"), "total_amount"), derived).otherwise(F.col("total_amount"))
     )
     return out.select(*S.SALE_COLUMNS, "file_name", "line_no")
 
