@@ -170,3 +170,135 @@ fact AS (
 """
 
 FACT_SALES_SQL = FACT_CTES + "SELECT * FROM fact"
+
+_SOURCED = (
+    "transaction_id, transaction_timestamp, store_id, customer_id, product_id, quantity, unit_price, "
+    "discount_pct, total_amount, payment_method, sales_channel, source, origin, position"
+)
+
+UNION_SALES_SOURCES_SQL = FACT_CTES + f"SELECT {_SOURCED} FROM stacked"
+DEDUP_TRANSACTIONS_SQL = FACT_CTES + f"SELECT {_SOURCED} FROM deduped"
+FILTER_VALID_SALES_SQL = FACT_CTES + f"SELECT {_SOURCED} FROM valid"
+REJECTED_SALES_SQL = FACT_CTES + f"SELECT {_SOURCED}, 'invalid_timestamp' AS reason FROM parsed WHERE ts IS NULL"
+PARSE_TIMESTAMPS_SQL = FACT_CTES + r"""
+SELECT source, origin, position, transaction_timestamp, ts AS parsed, ts IS NOT NULL AS valid FROM (
+  SELECT source, origin, position, transaction_timestamp,
+    CASE WHEN regexp_full_match(trim(transaction_timestamp), '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?')
+         THEN TRY_CAST(trim(transaction_timestamp) AS TIMESTAMP) END AS ts
+  FROM stacked)
+"""
+ADD_CALENDAR_COLUMNS_SQL = FACT_CTES + (
+    "SELECT transaction_id, transaction_timestamp, sale_date, year, month, day_of_week FROM priced"
+)
+ADD_NET_REVENUE_SQL = FACT_CTES + """
+SELECT transaction_id, net_unit_price,
+  CAST(round(CAST(quantity AS DECIMAL(10,0)) * net_unit_price, 2) AS DECIMAL(12,2)) AS calculated_total
+FROM priced
+"""
+JOIN_PRODUCT_COST_SQL = FACT_CTES + "SELECT transaction_id, product_id, category, cost_price FROM fact"
+ADD_COST_AND_PROFIT_SQL = FACT_CTES + "SELECT transaction_id, product_id, total_cost, gross_profit FROM fact"
+SCAN_JSON_ENVELOPE_SQL = FACT_CTES + """
+SELECT transaction_id, transaction_timestamp, store_id, customer_id, product_id, quantity, unit_price, discount_pct,
+  total_amount, payment_method, sales_channel, api_ingestion_flag, response_id, element_index
+FROM api_rows
+"""
+SCAN_UPLOADS_SQL = FACT_CTES + """
+SELECT transaction_id, transaction_timestamp, store_id, customer_id, product_id, quantity, unit_price, discount_pct,
+  total_amount, payment_method, sales_channel, file_name, line_no
+FROM upload_rows
+"""
+DUPLICATE_TRANSACTIONS_SQL = FACT_CTES + """
+SELECT s.transaction_id, s.source, s.origin, s.position, k.source AS kept_source, k.origin AS kept_origin,
+  k.position AS kept_position,
+  NOT (s.transaction_timestamp IS NOT DISTINCT FROM k.transaction_timestamp AND s.store_id IS NOT DISTINCT FROM k.store_id
+   AND s.customer_id IS NOT DISTINCT FROM k.customer_id AND s.product_id IS NOT DISTINCT FROM k.product_id
+   AND s.quantity IS NOT DISTINCT FROM k.quantity AND s.unit_price IS NOT DISTINCT FROM k.unit_price
+   AND s.discount_pct IS NOT DISTINCT FROM k.discount_pct AND s.total_amount IS NOT DISTINCT FROM k.total_amount
+   AND s.payment_method IS NOT DISTINCT FROM k.payment_method AND s.sales_channel IS NOT DISTINCT FROM k.sales_channel) AS differs
+FROM stacked s JOIN deduped k ON s.transaction_id IS NOT DISTINCT FROM k.transaction_id
+WHERE NOT (s.source = k.source AND s.origin IS NOT DISTINCT FROM k.origin AND s.position IS NOT DISTINCT FROM k.position
+   AND s.transaction_timestamp IS NOT DISTINCT FROM k.transaction_timestamp AND s.store_id IS NOT DISTINCT FROM k.store_id
+   AND s.customer_id IS NOT DISTINCT FROM k.customer_id AND s.product_id IS NOT DISTINCT FROM k.product_id
+   AND s.quantity IS NOT DISTINCT FROM k.quantity AND s.unit_price IS NOT DISTINCT FROM k.unit_price
+   AND s.discount_pct IS NOT DISTINCT FROM k.discount_pct AND s.total_amount IS NOT DISTINCT FROM k.total_amount
+   AND s.payment_method IS NOT DISTINCT FROM k.payment_method AND s.sales_channel IS NOT DISTINCT FROM k.sales_channel)
+"""
+SCAN_SALES_BATCHES_SQL = """
+SELECT transaction_id, transaction_timestamp, store_id, customer_id, product_id, quantity, unit_price, discount_pct,
+  total_amount, payment_method, sales_channel, source_file, line_number
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY source_file, line_number) AS rn FROM batch_sales)
+WHERE rn = 1
+"""
+REQUIRE_COLUMNS_SQL = FACT_CTES + """
+SELECT file_name, uploaded_at, list_filter([
+    CASE WHEN i_transaction_id IS NULL THEN 'transaction_id' END,
+    CASE WHEN i_transaction_timestamp IS NULL THEN 'transaction_timestamp' END,
+    CASE WHEN i_store_id IS NULL THEN 'store_id' END,
+    CASE WHEN i_customer_id IS NULL THEN 'customer_id' END,
+    CASE WHEN i_product_id IS NULL THEN 'product_id' END,
+    CASE WHEN i_quantity IS NULL THEN 'quantity' END,
+    CASE WHEN i_unit_price IS NULL THEN 'unit_price' END], lambda x: x IS NOT NULL) AS missing
+FROM up_idx
+WHERE i_transaction_id IS NULL OR i_transaction_timestamp IS NULL OR i_store_id IS NULL OR i_customer_id IS NULL
+   OR i_product_id IS NULL OR i_quantity IS NULL OR i_unit_price IS NULL
+"""
+FILL_DEFAULT_COLUMNS_SQL = FACT_CTES.rstrip() + """,
+usable AS (
+  SELECT * FROM up_idx
+  WHERE i_transaction_id IS NOT NULL AND i_transaction_timestamp IS NOT NULL AND i_store_id IS NOT NULL
+    AND i_customer_id IS NOT NULL AND i_product_id IS NOT NULL AND i_quantity IS NOT NULL AND i_unit_price IS NOT NULL
+)
+SELECT file_name, uploaded_at, 'discount_pct' AS column_name, '0.0' AS default_value FROM usable WHERE i_discount_pct IS NULL
+UNION ALL SELECT file_name, uploaded_at, 'payment_method', 'Credit Card' FROM usable WHERE i_payment_method IS NULL
+UNION ALL SELECT file_name, uploaded_at, 'sales_channel', 'Custom Upload' FROM usable WHERE i_sales_channel IS NULL
+"""
+MAP_COLUMN_SYNONYMS_SQL = FACT_CTES.rstrip() + """,
+hdr_fields AS (
+  SELECT file_name, uploaded_at, CAST(generate_subscripts(fields, 1) - 1 AS INTEGER) AS field_index, unnest(fields) AS header
+  FROM up_split WHERE line_no = 0
+),
+idx_long AS (
+  UNPIVOT up_idx ON i_transaction_id, i_transaction_timestamp, i_store_id, i_customer_id, i_product_id, i_quantity,
+    i_unit_price, i_discount_pct, i_payment_method, i_sales_channel, i_total_amount
+  INTO NAME col VALUE pos
+)
+SELECT h.file_name, h.uploaded_at, h.field_index, h.header, substr(i.col, 3) AS canonical
+FROM hdr_fields h LEFT JOIN idx_long i
+  ON h.file_name = i.file_name AND h.uploaded_at = i.uploaded_at AND h.field_index + 1 = i.pos
+"""
+API_FETCH_HEALTH_SQL = """
+WITH r AS (
+  SELECT endpoint, requested_at, http_status, body,
+    CASE WHEN http_status = 200 AND json_valid(body)
+         THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.data') = 'ARRAY', false) ELSE false END AS usable
+  FROM api_responses
+),
+u AS (
+  SELECT *, CASE WHEN usable THEN TRY_CAST(json_extract_string(body, '$.count') AS BIGINT) END AS n_claimed,
+    CASE WHEN usable THEN json_array_length(body, '$.data') END AS n_data
+  FROM r
+)
+SELECT endpoint, count(*) AS attempts,
+  count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS failures,
+  count(*) FILTER (WHERE http_status IS NULL) AS timeouts,
+  count(*) FILTER (WHERE http_status = 200 AND NOT usable) AS bad_bodies,
+  count(*) FILTER (WHERE usable AND n_claimed IS DISTINCT FROM n_data) AS count_mismatch,
+  coalesce(bool_or(usable), false) AS ok,
+  max(requested_at) AS last_requested_at
+FROM u GROUP BY endpoint
+"""
+FETCH_API_SALES_SQL = FACT_CTES.rstrip() + """,
+latest AS (
+  SELECT endpoint, response_id FROM (
+    SELECT endpoint, response_id, row_number() OVER (PARTITION BY endpoint ORDER BY requested_at DESC, response_id DESC) AS rn
+    FROM api_responses WHERE http_status = 200) WHERE rn = 1
+)
+SELECT a.transaction_id, a.transaction_timestamp, a.store_id, a.customer_id, a.product_id, a.quantity, a.unit_price,
+  a.discount_pct, a.total_amount, a.payment_method, a.sales_channel, a.api_ingestion_flag, l.endpoint, a.element_index
+FROM api_rows a JOIN latest l ON a.response_id = l.response_id
+"""
+SCAN_DIMENSIONS_SQL = """
+SELECT 'products' AS dimension, product_id AS key_value, count(*) OVER () AS row_count FROM dim_products
+UNION ALL SELECT 'customers', customer_id, count(*) OVER () FROM dim_customers
+UNION ALL SELECT 'stores', store_id, count(*) OVER () FROM dim_stores
+"""
