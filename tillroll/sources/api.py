@@ -102,3 +102,81 @@ def api_fetch_health(fetch_log: DataFrame) -> DataFrame:
             F.max("requested_at").alias("last_requested_at"),
         )
     )
+
+
+FETCH_LOG_SCHEMA = (
+    "endpoint string, requested_at timestamp_ntz, http_status int, body string, from_fallback boolean, error string"
+)
+
+
+def http_get(url: str, timeout: float) -> tuple[int, str]:
+    """One GET; returns (status, body text). Raises on timeouts and network
+    errors."""
+    import urllib.error
+    import urllib.request
+
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
+            return resp.status, resp.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", errors="replace")
+
+
+def fetch_api_pages(requests: DataFrame, fetch=http_get, timeout: float = 10.0) -> DataFrame:
+    """Fetch every requested page on the executors.
+
+    ``requests`` has ``endpoint`` and an optional ``fallback_body`` (the saved
+    payload for that page). Each page is fetched once with ``timeout``
+    seconds; a timeout or error gives a log row with NULL status and the
+    error, a non-200 answer a row with its status. When the fetch did not
+    return 200 and a saved payload exists, a second row carries the saved
+    payload marked ``from_fallback``. A 200 with an empty ``data`` array is a
+    success and uses no fallback. Pages are spread over the tasks of the
+    request table, so many pages are fetched in parallel.
+    """
+    import datetime as _dt
+
+    import pandas as pd
+
+    has_fallback = "fallback_body" in requests.columns
+    req = requests.select("endpoint", (F.col("fallback_body") if has_fallback else F.lit(None).cast("string")).alias("fallback_body"))
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for url, saved in zip(pdf["endpoint"], pdf["fallback_body"]):
+                at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+                try:
+                    status, body = fetch(url, timeout)
+                    error = None
+                except Exception as exc:
+                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+                rows.append((url, at, status, body, False, error))
+                if status != 200 and saved is not None and not pd.isna(saved):
+                    rows.append((url, at, 200, saved, True, None))
+            yield pd.DataFrame(
+                rows, columns=["endpoint", "requested_at", "http_status", "body", "from_fallback", "error"]
+            ).astype({"http_status": "Int32"})
+
+    return req.mapInPandas(run, FETCH_LOG_SCHEMA)
+
+
+def land_fetch_log(log: DataFrame, path: str) -> DataFrame:
+    """Append the fetched pages, unchanged, to the fetch log at ``path`` and
+    return what was landed, read back from storage, so parsing never
+    refetches."""
+    landed = log.withColumn("response_id", F.monotonically_increasing_id())
+    landed.write.mode("append").parquet(path)
+    return log.sparkSession.read.parquet(path)
+
+
+def used_payloads(landed: DataFrame) -> DataFrame:
+    """Per endpoint, the payload used: the latest live HTTP 200 page, else the
+    latest saved payload."""
+    ok = landed.where(F.col("http_status") == 200)
+    return ok.groupBy("endpoint").agg(
+        F.max_by(
+            F.struct("body", "response_id"),
+            F.struct((~F.col("from_fallback")).alias("live"), "requested_at", "response_id"),
+        ).alias("_used")
+    ).select("endpoint", F.col("_used.body").alias("body"), F.col("_used.response_id").alias("response_id"))
