@@ -32,3 +32,35 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run of a job under the shared folder."""
     return f"{shared_folder(spark)}/tillroll/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable in the executors' Python workers by
+    zipping it into the shared folder and adding the zip to the session
+    (once per session and package). Needed where a task runs functions of the
+    package, e.g. in ``mapInPandas``, when it is not installed on the
+    cluster."""
+    import os
+    import zipfile
+
+    key = (spark.sparkContext.applicationId, os.path.abspath(package_dir))
+    if key in _SHIPPED:
+        return
+    root, name = os.path.split(os.path.abspath(package_dir))
+    folder = shared_folder(spark)
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    if not os.path.isdir(folder):
+        folder = tempfile.mkdtemp(prefix="run-")
+    target = os.path.join(folder, f"{name}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(os.path.join(root, name)):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
