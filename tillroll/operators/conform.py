@@ -44,7 +44,8 @@ def dedup_transactions(stacked: DataFrame, keep_precedence: bool = False) -> Dat
     row per id, so a hot id or the NULL group never reaches one reducer with
     all its copies.
     """
-    w = Window.partitionBy("transaction_id").orderBy("_precedence")
+    order = [F.col(f"_precedence.{k}") for k in ("rank", "at", "response_id", "origin", "position")]
+    w = Window.partitionBy("transaction_id").orderBy(*order)
     out = stacked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return out if keep_precedence else out.select(*SOURCED_COLUMNS)
 
