@@ -1,0 +1,31 @@
+"""Batch CSV files with differently ordered headers align by name; the files
+are made up for the test."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+from decimal import Decimal as D
+
+from tillroll.sources.batch import read_batch_files
+
+
+def test_columns_align_by_name_and_lines_are_numbered(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    with open(os.path.join(folder, "sales_batch_1.csv"), "w") as f:
+        f.write("transaction_id,transaction_timestamp,store_id,customer_id,product_id,quantity,unit_price,"
+                "discount_pct,total_amount,payment_method,sales_channel\n")
+        f.write('B1,2024-01-02 10:00:00,S1,C1,P1,2,5.00,0.10,9.00,"Card, ""gold""",Online\n')
+        f.write("\n")
+        f.write("B2,2024-01-02 11:00:00,S1,C1,P1,3.0,1.00,0,3.00,UPI,In-Store\n")
+    with open(os.path.join(folder, "sales_batch_2.csv"), "w") as f:
+        f.write("sales_channel,quantity,transaction_id,unit_price,store_id,product_id,customer_id,"
+                "transaction_timestamp,total_amount,discount_pct,payment_method\n")
+        f.write("Mobile App,1,B3,7.50,S2,P2,C2,2024-01-03 09:00:00,7.50,0,Cash\n")
+    rows = {r.transaction_id: r for r in read_batch_files(spark, folder).collect()}
+    assert sorted(rows) == ["B1", "B2", "B3"]
+    assert rows["B1"].payment_method == 'Card, "gold"' and rows["B1"].line_number == 1
+    assert rows["B2"].quantity == 3 and rows["B2"].line_number == 3
+    b3 = rows["B3"]
+    assert (b3.store_id, b3.quantity, b3.unit_price, b3.sales_channel, b3.line_number) == ("S2", 1, D("7.50"), "Mobile App", 1)
+    assert b3.source_file.endswith("sales_batch_2.csv") and b3.ingested_at is not None
