@@ -155,3 +155,13 @@ def test_export_round_trip(spark):
     daily = spark.read.option("header", True).csv(f"{out}/csv/agg_daily_sales").collect()
     assert [r.store_id for r in daily] == sorted(r.store_id for r in daily)
     assert marts.daily_sales(build.fact).count() == len(daily)
+
+
+def test_registering_again_reads_the_new_version(spark):
+    first, second = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    nightly.write_star_schema(spark, fixtures.edge_inputs(spark), first, export=False)
+    nightly.write_star_schema(spark, fixtures.edge_inputs(spark, with_full_discount=False), second, export=False)
+    publish.register_tables(spark, first)
+    assert spark.table("fact_sales").count() == 5
+    publish.register_tables(spark, second)
+    assert spark.table("fact_sales").count() == 4 and spark.table("v_sales_detailed").count() == 4
