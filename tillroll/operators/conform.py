@@ -1,7 +1,8 @@
 """Stacking, deduplication, validity filtering and time parsing of sale lines.
 
-The stacked lines carry a ``_precedence`` struct (source rank, API fetch time,
-response id, origin, position) whose natural ordering is the dedup order:
+The stacked lines carry precedence columns ``_rank`` (source), ``_at`` (API
+fetch time) and ``_rid`` (API response id) which, followed by origin and
+position, order copies in dedup order:
 batch before API before upload; within batch by file then line; within API by
 fetch time, response id, then element; within upload by file then line.
 """
@@ -19,10 +20,12 @@ from tillroll.sources.tables import SalesInputs
 from tillroll.sources.uploads import upload_sale_lines
 
 SOURCED_COLUMNS = S.SALE_COLUMNS + ["source", "origin", "position"]
+PRECEDENCE = ["_rank", "_at", "_rid", "origin", "position"]
 
 
 def stacked_sales(inputs: SalesInputs) -> DataFrame:
-    """Every sale line of every source, aligned by name, with ``_precedence``."""
+    """Every sale line of every source, aligned by name, with the precedence
+    columns."""
     return (
         batch_sale_lines(inputs.batch_sales)
         .unionByName(api_sale_lines(inputs.api_responses))
@@ -38,14 +41,13 @@ def union_sales_sources(inputs: SalesInputs) -> DataFrame:
 
 def dedup_transactions(stacked: DataFrame, keep_precedence: bool = False) -> DataFrame:
     """One row per distinct ``transaction_id`` (exact; NULL ids form one
-    group): the first by ``_precedence``, kept whole even when invalid.
+    group): the first in precedence order, kept whole even when invalid.
 
     Planned as a window group limit: each map task first keeps only its best
     row per id, so a hot id or the NULL group never reaches one reducer with
     all its copies.
     """
-    order = [F.col(f"_precedence.{k}") for k in ("rank", "at", "response_id", "origin", "position")]
-    w = Window.partitionBy("transaction_id").orderBy(*order)
+    w = Window.partitionBy("transaction_id").orderBy(*PRECEDENCE)
     out = stacked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return out if keep_precedence else out.select(*SOURCED_COLUMNS)
 
@@ -108,7 +110,6 @@ def duplicate_transactions(stacked: DataFrame) -> DataFrame:
         F.col("source").alias("kept_source"),
         F.col("origin").alias("kept_origin"),
         F.col("position").alias("kept_position"),
-        F.col("_precedence").alias("_kprec"),
     )
     j = stacked.join(kept, stacked["transaction_id"].eqNullSafe(kept["_kid"]), "inner")
     fields_equal = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in S.SALE_COLUMNS if c != "transaction_id"]

@@ -51,13 +51,9 @@ def api_sale_lines(api_responses: DataFrame) -> DataFrame:
         F.lit("api").alias("source"),
         F.col("response_id").cast("string").alias("origin"),
         F.col("element_index").cast("bigint").alias("position"),
-        F.struct(
-            F.lit(1).alias("rank"),
-            F.col("requested_at").alias("at"),
-            F.col("response_id").alias("response_id"),
-            F.col("response_id").cast("string").alias("origin"),
-            F.col("element_index").cast("bigint").alias("position"),
-        ).alias("_precedence"),
+        F.lit(1).alias("_rank"),
+        F.col("requested_at").alias("_at"),
+        F.col("response_id").alias("_rid"),
     )
 
 

@@ -39,13 +39,9 @@ def batch_sale_lines(batch_sales: DataFrame) -> DataFrame:
         F.lit("batch").alias("source"),
         F.col("source_file").alias("origin"),
         F.col("line_number").cast("bigint").alias("position"),
-        F.struct(
-            F.lit(0).alias("rank"),
-            F.lit(None).cast("timestamp_ntz").alias("at"),
-            F.lit(None).cast("bigint").alias("response_id"),
-            F.col("source_file").alias("origin"),
-            F.col("line_number").cast("bigint").alias("position"),
-        ).alias("_precedence"),
+        F.lit(0).alias("_rank"),
+        F.lit(None).cast("timestamp_ntz").alias("_at"),
+        F.lit(None).cast("bigint").alias("_rid"),
     )
 
 

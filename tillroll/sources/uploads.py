@@ -198,11 +198,7 @@ def upload_sale_lines(upload_lines: DataFrame) -> DataFrame:
         F.lit("upload").alias("source"),
         F.col("file_name").alias("origin"),
         F.col("line_no").cast("bigint").alias("position"),
-        F.struct(
-            F.lit(2).alias("rank"),
-            F.lit(None).cast("timestamp_ntz").alias("at"),
-            F.lit(None).cast("bigint").alias("response_id"),
-            F.col("file_name").alias("origin"),
-            F.col("line_no").cast("bigint").alias("position"),
-        ).alias("_precedence"),
+        F.lit(2).alias("_rank"),
+        F.lit(None).cast("timestamp_ntz").alias("_at"),
+        F.lit(None).cast("bigint").alias("_rid"),
     )
