@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, license_scan, packing
+from tillroll.llm import decontamination, fingerprints, license_scan, lm_scoring, ngram_join, packing, pii, toxicity
 from tillroll.llm.tables import read_table
 from tillroll.llm.token_counts import count_tokens
 
@@ -35,3 +36,33 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores by a model of the labelled documents outside fold 0."""
+    documents, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels, held_out=0))
+    return scores.select(
+        "doc_id",
+        (toxicity.fold() == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "n_windows",
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    return pii.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    return fingerprints.fingerprint_documents(read_table(spark, folder, "documents"))
+
+
+def ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90% of their three-word shingles."""
+    return ngram_join.near_duplicate_groups(read_table(spark, folder, "documents"), n=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return lm_scoring.score_documents(read_table(spark, folder, "documents"))
