@@ -27,7 +27,8 @@ WINDOW, STRIDE = 32, 16
 GRAM, BUCKETS = 4, 1 << 18
 WIDTH = 8
 FEATURES = 4
-EPOCHS, BATCH = 10, 128
+#: Updates of the network, by so many windows each.
+UPDATES, BATCH = 400, 128
 
 RESULT = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "n_windows": pa.int64()})
 
@@ -171,7 +172,8 @@ class ToxicityModel:
         their worst window and another."""
         random, adam = np.random.default_rng(11), Adam(self.network.weights, 0.01)
         seeming = np.sort(inputs[:, :, 0] + inputs[:, :, 1], 1)[:, -3:].sum(1)
-        for epoch in range(EPOCHS):
+        epochs = max(2, UPDATES * BATCH // (2 * len(toxic) + 1))
+        for epoch in range(epochs):
             worst = _worst(seeming, text)
             clean = np.flatnonzero(toxic[text] == 0)
             chosen = np.concatenate([worst, random.choice(clean, min(len(clean), len(worst)), replace=False)])
@@ -179,7 +181,7 @@ class ToxicityModel:
             for at in range(0, len(chosen), BATCH):
                 own = chosen[at : at + BATCH]
                 adam.update(self.network.gradients(inputs[own].transpose(1, 0, 2), toxic[text[own]]))
-            if epoch == EPOCHS // 2:
+            if epoch == epochs // 2:
                 seeming = self._logits(inputs)
 
     def _logits(self, inputs: np.ndarray) -> np.ndarray:
