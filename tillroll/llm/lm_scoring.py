@@ -30,7 +30,7 @@ TRAINING_WORDS, TRAINING_DOCUMENTS = 600_000, 2_000
 STREAMS, UNROLLED, EPOCHS = 128, 24, 2
 WIDTH = 16
 #: Text scored at a time; long documents then have others to run beside.
-SLICE = 16 << 20
+SLICE = 8 << 20
 
 #: A word that no text can hold stands for the end of a document.
 END = np.uint64(0)

@@ -32,7 +32,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.tables import id_and_text, record_batch, saved, spark_schema
 
 #: N-grams of a block that one task compares.
-TASK_SHINGLES = 2_000_000
+TASK_SHINGLES = 4_000_000
 #: Sets of a divided block that all of its parts share, about.
 SHARED_SETS = 32
 
@@ -56,13 +56,14 @@ class Signatures:
     n-grams. Sizes fall into classes, a class's parts are one more than its
     largest set may differ by, plus spare ones. A set has the signatures of its
     own class and, if a smaller partner may be in the class below, of that.
-    A part of fewer than two n-grams says little; it gives a signature only if
-    the set has more such parts than there are spare ones.
+    Parts of one n-gram, or none, say little. They give no signature unless the
+    set has more of them than there are spare parts: of the parts that linked
+    sets have in common, one is then left that both give.
     """
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.ratio = (100 / percent) ** 2
+        self.ratio = 100 / percent
         self.starts = [1]
         while self.starts[-1] < 1 << 40:
             self.starts.append(max(self.starts[-1] + 1, math.ceil(self.starts[-1] * self.ratio)))
@@ -86,8 +87,9 @@ class Signatures:
         sums = np.add.reduceat(W.mix(shingles), first)
         count = np.diff(first, append=len(shingles))
         named = W.mix(sums + W.mix(part[first] + np.uint64(number << 32)))
-        if parts - np.count_nonzero(count > 1) <= spare:
-            return named[count > 1]
+        for least in (2, 1):
+            if parts - np.count_nonzero(count >= least) <= spare:
+                return named[count >= least]
         empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
         return np.concatenate([named, W.mix(W.mix(empty + np.uint64(number << 32)))])
 
@@ -241,7 +243,8 @@ def shingle_groups(docs: DataFrame, n: int, percent: int, task_shingles: int = T
             shingles = [s.tobytes() for s in _shingle_sets(W.texts_as_bytes(batch["text"]), n)]
             yield record_batch(SHINGLES, [batch["set_id"], batch["block"], batch["parts"], shingles])
 
-    texts = rows.select("row_key", "text").join(wanted, "row_key").drop("row_key")
+    # The wanted rows grow with the documents, so they are never broadcast.
+    texts = rows.select("row_key", "text").join(wanted.hint("merge"), "row_key").drop("row_key")
     spelled = texts.mapInArrow(spell, spark_schema(SHINGLES))
     links = _links(spelled, wanted, percent)
     grouped = sets.join(links.withColumnRenamed("node", "set_id"), "set_id", "left")

@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, fingerprints, license_scan, lm_scoring, ngram_join, packing, pii, toxicity
+from tillroll.llm import (
+    decontamination,
+    fingerprints,
+    license_scan,
+    lm_scoring,
+    ngram_join,
+    packing,
+    pii,
+    repeated_text,
+    toxicity,
+)
 from tillroll.llm.tables import read_table
 from tillroll.llm.token_counts import count_tokens
 
@@ -66,3 +76,8 @@ def ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return lm_scoring.score_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What goes from each document if no 50 bytes of an earlier one stay."""
+    return repeated_text.remove_repeats(read_table(spark, folder, "documents"), length=50).drop("kept")

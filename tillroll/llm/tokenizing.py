@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 
 from tillroll.llm import words as W
 
-#: Words remembered per Python worker before it starts anew.
-REMEMBERED = 1_000_000
+#: Words remembered per Python worker before it keeps only those just met.
+REMEMBERED = 400_000
 
 #: White space beside a space: byte-level tokens may then hold several.
 _RUNS = re.compile(r"\s | \s")
@@ -68,9 +68,10 @@ class TextEncoder:
 
     def __call__(self, texts: list[str]) -> list:
         split = [self.split(t) for t in texts]
+        met = set().union(*[s for s in split if s])
         if len(self.memory) > REMEMBERED:
-            self.memory.clear()
-        missing = list(set().union(*[s for s in split if s]) - self.memory.keys())
+            self.memory = {w: self.memory[w] for w in met if w in self.memory}
+        missing = list(met - self.memory.keys())
         plain = [w if isinstance(w, str) else w.decode("utf-8", "replace") for w in missing]
         self.memory.update(zip(missing, self._encode(plain)))
         value = self.memory.__getitem__

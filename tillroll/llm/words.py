@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Work on about this much text at a time, whatever the size of an Arrow batch.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def _table(is_word) -> bytes:
@@ -28,9 +28,9 @@ ALNUM = _table(lambda b: b >= 128 or chr(b).isalnum())
 SPACED = _table(lambda b: b != 32 and not 9 <= b <= 13)
 
 _RANDOM = np.random.default_rng(20_240_117)
-_BYTE_CODE = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_STEP = 0x9E3779B97F4A7C15
-_STEP_INVERSE = pow(_STEP, -1, 2**64)
+BYTE_CODE = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+STEP = 0x9E3779B97F4A7C15
+STEP_INVERSE = pow(STEP, -1, 2**64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -42,7 +42,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int, cache: dict = {}) -> np.ndarray:
+def powers(base: int, n: int, cache: dict = {}) -> np.ndarray:
     have = cache.get(base)
     if have is None or len(have) < n:
         size = max(n, SLICE_BYTES + 1024)
@@ -87,8 +87,8 @@ def word_hashes(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarra
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * _powers(_STEP, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_STEP_INVERSE, len(data))[starts])
+    np.cumsum(BYTE_CODE[data] * powers(STEP, len(data)), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * powers(STEP_INVERSE, len(data))[starts])
     text_at = np.cumsum([0] + [len(t) + 1 for t in texts])
     return hashes, np.searchsorted(starts, text_at)
 
