@@ -1,6 +1,6 @@
 """Column expressions shared by the operators; all JVM-side built-ins."""
 
-from tillroll.functions.money import line_cost, line_revenue, net_unit_price, profit, safe_div
+from tillroll.functions.money import line_cost, line_revenue, net_unit_price, profit, safe_div, share_of
 from tillroll.functions.timeparse import parse_sale_time, valid_sale_time_text
 
 __all__ = [
@@ -10,5 +10,6 @@ __all__ = [
     "parse_sale_time",
     "profit",
     "safe_div",
+    "share_of",
     "valid_sale_time_text",
 ]

@@ -161,7 +161,7 @@ def land_fetch_log(log: DataFrame, path: str) -> DataFrame:
     """Append the fetched pages, unchanged, to the fetch log at ``path`` and
     return what was landed, read back from storage, so parsing never
     refetches."""
-    landed = log.withColumn("response_id", F.monotonically_increasing_id())
+    landed = log.withColumn("response_id", F.xxhash64(F.expr("uuid()")))
     landed.write.mode("append").parquet(path)
     return log.sparkSession.read.parquet(path)
 

@@ -5,28 +5,20 @@ Raw inputs land as Parquet files in three folders (``batch_sales``,
 reads all three, and each micro-batch is merged into the fact by
 ``FactMerger.merge``:
 
-1. The batch's sale lines are stacked as in the nightly build and written to a
-   durable candidates table under a folder named by the batch id (a replayed
-   batch rewrites the same folder). Upload file versions seen are recorded too,
-   including versions that map no usable columns, because a newer version of a
-   file name replaces the older one even when it contributes no rows.
-2. The touched transaction ids are the batch's ids plus the ids of earlier
-   upload rows of file names that reappeared.
-3. Their fact rows are recomputed from all candidates of those ids with the
-   same dedup, validity, time parsing and pricing as the nightly build.
-4. Only the (year, month) partitions that held or now hold a touched id are
-   rewritten, through a staging copy and a dynamic partition overwrite; the
-   daily and hourly summaries are recomputed for the same months.
-
-Because step 3 derives the rows from durable candidates and not from the batch
-alone, applying a batch twice gives the same fact, so a stop at any point is
-recovered by simply restarting the query from its checkpoint. Late lines land
-in their own month whenever they arrive, and a higher-precedence copy arriving
-later replaces the earlier winner.
-
-If a rewritten month would end up empty (its rows all moved to other months),
-a partition overwrite cannot clear it, so that batch rewrites the whole fact
-instead.
+1. The batch's raw upload lines and its other sale lines are recorded in a
+   folder named by the batch id (a replayed batch rewrites the same folder).
+2. Uploads are conformed from all their lines so far, since a file may arrive
+   over several batches and a newer version replaces it as a whole.
+3. The touched transaction ids are those of the batch's lines and those that
+   the files it touched gave before or give now. Their fact rows are recomputed
+   with the same dedup, validity, time parsing and pricing as the nightly build.
+4. The months that held or now hold a touched id are written anew, with their
+   summaries, under the batch's id. Last comes the list of these months. Readers
+   take each month from the newest batch that lists it.
+
+Nothing that readers see changes before the list is written, and a batch only
+builds on earlier ones. So a stop at any point is recovered by restarting the
+query from its checkpoint, and applying a batch twice gives the same fact.
 """
 
 from __future__ import annotations
@@ -39,7 +31,7 @@ from tillroll import schemas as S
 from tillroll.operators.conform import dedup_transactions, filter_valid_sales, stacked_sales, timed_sales
 from tillroll.operators.fact import fact_from_timed
 from tillroll.operators.fact_sql import FACT_CTES
-from tillroll.operators.marts import daily_sales
+from tillroll.operators.marts import category_performance, daily_sales
 from tillroll.sinks.files import read_fact_parquet
 from tillroll.sources.tables import SalesInputs
 
@@ -67,11 +59,13 @@ def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 
 def hourly_channel_revenue(fact: DataFrame) -> DataFrame:
-    """Orders and revenue per sales channel and one-hour window of sale time."""
-    return (
-        fact.groupBy(F.date_trunc("hour", "transaction_timestamp").alias("window_start"), "sales_channel")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("calculated_total").cast(S.TOTAL).alias("revenue"))
-        .withColumn("window_start", F.col("window_start").cast("timestamp_ntz"))
+    """Orders and revenue per sales channel and one-hour window of sale time.
+    The window comes from the zoneless date and hour, not the session's zone."""
+    start = F.to_date("transaction_timestamp").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.hour("transaction_timestamp")
+    )
+    return fact.groupBy(start.alias("window_start"), "sales_channel").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("calculated_total").cast(S.TOTAL).alias("revenue")
     )
 
 
@@ -79,6 +73,15 @@ def _with_month(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))
 
 
+#: Tables kept per month, each from the fact rows of whole months.
+MAINTAINED = {
+    "fact_sales": lambda fact: fact,
+    "agg_daily_sales": lambda fact: _with_month(daily_sales(fact), "sale_date"),
+    "agg_category_performance": category_performance,
+    "agg_hourly_channel_revenue": lambda fact: _with_month(hourly_channel_revenue(fact), "window_start"),
+}
+
+
 class FactMerger:
     """Merges batches of raw inputs into a fact kept under ``location``."""
 
@@ -86,12 +89,9 @@ class FactMerger:
         self.spark = spark
         self.products = dim_products
         self.location = location.rstrip("/")
-        self.fact_path = f"{self.location}/fact_sales"
-        self.daily_path = f"{self.location}/agg_daily_sales"
-        self.hourly_path = f"{self.location}/agg_hourly_channel_revenue"
-        self.candidates_path = f"{self.location}/_candidates"
-        self.versions_path = f"{self.location}/_upload_versions"
-        self.stage_path = f"{self.location}/_stage"
+        self.months_path = f"{self.location}/_months"
+        self.lines_path = f"{self.location}/_sale_lines"
+        self.uploads_path = f"{self.location}/_upload_lines"
 
     # Reading the maintained tables.
 
@@ -100,128 +100,86 @@ class FactMerger:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
+    def _table(self, name: str, before: int | None = None) -> DataFrame:
+        """Each month of a table from the newest batch that lists the month,
+        or the newest one before a given batch."""
+        empty = MAINTAINED[name](self.spark.createDataFrame([], S.FACT_SALES))
+        if not self._exists(self.months_path):
+            return empty
+        listed = self.spark.read.schema("year int, month int, batch_id bigint").parquet(self.months_path)
+        if before is not None:
+            listed = listed.where(F.col("batch_id") < before)
+        newest = listed.groupBy(*MONTH).agg(F.max("batch_id").alias("batch_id"))
+        schema = empty.withColumn("batch_id", F.lit(0).cast("bigint")).schema
+        rows = self.spark.read.schema(schema).parquet(f"{self.location}/{name}")
+        # One row per calendar month.
+        return rows.join(F.broadcast(newest), [*MONTH, "batch_id"], "left_semi").select(*empty.columns)
+
     def fact(self) -> DataFrame:
-        if not self._exists(self.fact_path):
-            return self.spark.createDataFrame([], S.FACT_SALES)
-        return read_fact_parquet(self.spark, self.fact_path)
+        return self._table("fact_sales")
 
     def daily(self) -> DataFrame:
-        if not self._exists(self.daily_path):
-            return daily_sales(self.spark.createDataFrame([], S.FACT_SALES))
-        return self.spark.read.parquet(self.daily_path).drop(*MONTH)
+        return self._table("agg_daily_sales").drop(*MONTH)
+
+    def category(self) -> DataFrame:
+        return self._table("agg_category_performance")
 
     def hourly(self) -> DataFrame:
-        if not self._exists(self.hourly_path):
-            return hourly_channel_revenue(self.spark.createDataFrame([], S.FACT_SALES))
-        return self.spark.read.parquet(self.hourly_path).drop(*MONTH)
+        return self._table("agg_hourly_channel_revenue").drop(*MONTH)
 
     # Merging one batch.
 
+    def _stacked(self, **tables: DataFrame) -> DataFrame:
+        """Stacked sale lines of some raw tables, the others being empty."""
+        raw = {name: tables.get(name, self.spark.createDataFrame([], schema)) for name, schema in RAW.items()}
+        return stacked_sales(SalesInputs(**raw, dim_products=self.products, dim_customers=None, dim_stores=None))
+
     def _record(self, raw: DataFrame, batch_id: int) -> None:
         def table(name: str) -> DataFrame:
             return raw.where(F.col("table") == name).select(f"{name}.*")
 
-        inputs = SalesInputs(
-            batch_sales=table("batch_sales"),
-            api_responses=table("api_responses"),
-            upload_lines=table("upload_lines"),
-            dim_products=self.products,
-            dim_customers=None,
-            dim_stores=None,
-        )
-        uploads = table("upload_lines")
-        versions = uploads.where(F.col("line_no") == 0).select("file_name", "uploaded_at").distinct()
-        newest = versions.groupBy(F.col("file_name").alias("_vf")).agg(F.max("uploaded_at").alias("uploaded_at"))
-        stacked = stacked_sales(inputs)
-        # Upload candidates remember their file version (the newest of the
-        # batch, the only one whose rows the batch yields), so that a newer
-        # version landing later can supersede them.
-        stacked = stacked.join(
-            newest, (F.col("source") == "upload") & (F.col("origin") == F.col("_vf")), "left"
-        ).drop("_vf")
-        stacked.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.candidates_path}/batch_id={batch_id}"
-        )
-        versions.write.mode("overwrite").parquet(f"{self.versions_path}/batch_id={batch_id}")
-
-    def _candidates(self) -> DataFrame:
-        return self.spark.read.parquet(self.candidates_path)
-
-    def _touched(self, batch_id: int) -> DataFrame:
-        cands = self._candidates()
-        mine = cands.where(F.col("batch_id") == batch_id)
-        files = mine.where(F.col("source") == "upload").select(F.col("origin").alias("_file")).distinct()
-        again = cands.where(F.col("source") == "upload").join(files, F.col("origin") == F.col("_file"), "left_semi")
-        return mine.select("transaction_id").unionByName(again.select("transaction_id")).distinct()
-
-    def _recompute(self, touched: DataFrame) -> DataFrame:
-        cands = self._candidates()
-        cands = cands.join(touched, cands["transaction_id"].eqNullSafe(touched["transaction_id"]), "left_semi")
-        latest = (
-            self.spark.read.parquet(self.versions_path)
-            .groupBy("file_name")
-            .agg(F.max("uploaded_at").alias("_latest"))
-        )
-        uploads = cands.where(F.col("source") == "upload").join(
-            latest, (F.col("origin") == F.col("file_name")) & (F.col("uploaded_at") == F.col("_latest")), "left_semi"
-        )
-        current = cands.where(F.col("source") != "upload").unionByName(uploads)
-        valid = filter_valid_sales(dedup_transactions(current.drop("uploaded_at", "batch_id")))
-        return fact_from_timed(timed_sales(valid), self.products)
+        lines = self._stacked(batch_sales=table("batch_sales"), api_responses=table("api_responses"))
+        lines.write.mode("overwrite").parquet(f"{self.lines_path}/batch_id={batch_id}")
+        table("upload_lines").write.mode("overwrite").parquet(f"{self.uploads_path}/batch_id={batch_id}")
 
     def merge(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw rows (the union stream's shape)."""
         self._record(raw, batch_id)
-        touched = self._touched(batch_id)
-        touched.write.mode("overwrite").parquet(f"{self.stage_path}/touched")
-        touched = self.spark.read.parquet(f"{self.stage_path}/touched")
-        new_rows = self._recompute(touched)
-        new_rows.write.mode("overwrite").parquet(f"{self.stage_path}/new_rows")
-        new_rows = self.spark.read.schema(S.FACT_SALES).parquet(f"{self.stage_path}/new_rows").select(*S.FACT_COLUMNS)
-
-        fact = self.fact()
-        old = fact.join(touched, fact["transaction_id"].eqNullSafe(touched["transaction_id"]), "left_semi")
-        months = old.select(*MONTH).unionByName(new_rows.select(*MONTH)).distinct()
-        months.write.mode("overwrite").parquet(f"{self.stage_path}/months")
-        months = self.spark.read.parquet(f"{self.stage_path}/months")
-        kept = fact.join(F.broadcast(months), MONTH, "left_semi").join(
-            touched, fact["transaction_id"].eqNullSafe(touched["transaction_id"]), "left_anti"
-        )
-        rewritten = kept.select(*S.FACT_COLUMNS).unionByName(new_rows)
-        rewritten.write.mode("overwrite").partitionBy(*MONTH).parquet(f"{self.stage_path}/fact")
-        staged = read_fact_parquet(self.spark, f"{self.stage_path}/fact")
-        emptied = months.join(staged.select(*MONTH).distinct(), MONTH, "left_anti").take(1)
-        if emptied or not self._exists(self.fact_path):
-            self._rewrite_all(touched, new_rows)
-        else:
-            self._overwrite_months(staged, self.fact_path)
-            self._refresh_summaries(months)
-
-    def _overwrite_months(self, df: DataFrame, path: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*MONTH)
-            .parquet(path)
-        )
-
-    def _rewrite_all(self, touched: DataFrame, new_rows: DataFrame) -> None:
-        fact = self.fact()
-        kept = fact.join(touched, fact["transaction_id"].eqNullSafe(touched["transaction_id"]), "left_anti")
-        whole = kept.select(*S.FACT_COLUMNS).unionByName(new_rows)
-        whole.write.mode("overwrite").partitionBy(*MONTH).parquet(f"{self.stage_path}/fact_all")
-        staged = read_fact_parquet(self.spark, f"{self.stage_path}/fact_all")
-        staged.write.mode("overwrite").partitionBy(*MONTH).parquet(self.fact_path)
-        fact = self.fact()
-        _with_month(daily_sales(fact), "sale_date").write.mode("overwrite").partitionBy(*MONTH).parquet(self.daily_path)
-        _with_month(hourly_channel_revenue(fact), "window_start").write.mode("overwrite").partitionBy(*MONTH).parquet(
-            self.hourly_path
-        )
-
-    def _refresh_summaries(self, months: DataFrame) -> None:
-        fact = self.fact().join(F.broadcast(months), MONTH, "left_semi")
-        self._overwrite_months(_with_month(daily_sales(fact), "sale_date"), self.daily_path)
-        self._overwrite_months(_with_month(hourly_channel_revenue(fact), "window_start"), self.hourly_path)
+        lines = self.spark.read.parquet(self.lines_path).where(F.col("batch_id") <= batch_id)
+        uploads = self.spark.read.parquet(self.uploads_path).where(F.col("batch_id") <= batch_id)
+
+        own = F.col("batch_id") == batch_id
+        files = uploads.where(own).select("file_name").distinct()
+        theirs = uploads.join(files, "file_name", "left_semi")
+        touched = lines.where(own).select("transaction_id")
+        for version in (theirs, theirs.where(~own)):
+            touched = touched.unionByName(self._stacked(upload_lines=version.drop("batch_id")).select("transaction_id"))
+        touched = self._staged(touched.distinct(), batch_id, "touched")
+
+        every = lines.drop("batch_id").unionByName(self._stacked(upload_lines=uploads.drop("batch_id")))
+        valid = filter_valid_sales(dedup_transactions(_only(every, touched)))
+        new_rows = self._staged(fact_from_timed(timed_sales(valid), self.products), batch_id, "new_rows")
+
+        fact = self._table("fact_sales", before=batch_id)
+        months = _only(fact, touched).select(*MONTH).unionByName(new_rows.select(*MONTH)).distinct()
+        months = self._staged(months, batch_id, "months")
+        kept = _only(fact.join(F.broadcast(months), MONTH, "left_semi"), touched, "left_anti")
+        rewritten = kept.select(*S.FACT_COLUMNS).unionByName(new_rows.select(*S.FACT_COLUMNS))
+        for name, rows_of in MAINTAINED.items():
+            path = f"{self.location}/{name}/batch_id={batch_id}"
+            rows_of(rewritten).write.mode("overwrite").partitionBy(*MONTH).parquet(path)
+            if name == "fact_sales":
+                rewritten = read_fact_parquet(self.spark, path)
+        months.write.mode("overwrite").parquet(f"{self.months_path}/batch_id={batch_id}")
+
+    def _staged(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
+        path = f"{self.location}/_stage/{name}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+def _only(rows: DataFrame, touched: DataFrame, how: str = "left_semi") -> DataFrame:
+    return rows.join(touched, rows["transaction_id"].eqNullSafe(touched["transaction_id"]), how)
 
 
 def run_increment(
