@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -187,6 +188,15 @@ class LanguageModel:
         return out
 
 
+def _most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """All words above the count that at most HELD_WORDS words exceed. There are
+    few distinct counts, so only they and these words reach the driver."""
+    sizes = counts.groupBy("count").agg(F.count("*").alias("words")).toPandas().sort_values("count", ascending=False)
+    held = sizes["count"][sizes["words"].cumsum() <= HELD_WORDS]
+    least = int(held.min()) if len(held) else 2**62
+    return counts.where(F.col("count") >= least).toPandas().sort_values(["count", "word"], ascending=[False, True])
+
+
 def score_documents(docs: DataFrame, held_out: int = 1, folds: int = 5) -> DataFrame:
     """Log10 probabilities of every whole document, one row for each input row.
 
@@ -198,7 +208,7 @@ def score_documents(docs: DataFrame, held_out: int = 1, folds: int = 5) -> DataF
     training = id_and_text(docs).where(fold(folds) != held_out)
     counts = saved(count_words(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(HELD_WORDS).toPandas()
+    top = _most_frequent(counts)
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64).astype(np.uint64), top["count"].to_numpy(np.int64), total, distinct)
 
     chosen = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("text")
