@@ -22,6 +22,11 @@ REMEMBERED = 400_000
 _RUNS = re.compile(r"\s | \s")
 
 
+#: Stops after a letter or digit. They are tokens of their own, so the word
+#: before need not be met once with and once without.
+_STOPS = re.compile(rb"[.,](?<=[a-z0-9][.,])(?= )")
+
+
 class TextEncoder:
     """Encodes texts with ``tokenizer_json``, keeping ``value`` of each word's
     ids: their number, or their bytes. ``join`` puts a text's values together."""
@@ -54,10 +59,10 @@ class TextEncoder:
 
             def dropped(text: str) -> list | None:
                 """Lower-cased words without white space."""
-                words = W.words(text.encode("utf-8", "replace"), W.SPACED)
                 if any(s in text.lower() for s in special):
                     return None
-                return words
+                data = text.encode("utf-8", "replace").translate(W.SPACED)
+                return _STOPS.sub(rb" \g<0>", data).split()
 
             return dropped
         return lambda text: None
