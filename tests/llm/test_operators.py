@@ -24,6 +24,7 @@ from tillroll.llm import (
     repeated_text,
     toxicity,
 )
+from tillroll.llm.suffix_order import suffix_array
 from tillroll.llm.token_counts import count_tokens
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -219,17 +220,33 @@ def test_similarity_of_no_documents(empty):
     assert ngram_join.drop_near_duplicates(empty).count() == 0
 
 
-def test_repeated_text(docs, empty, rows):
+@pytest.mark.parametrize("alphabet", ["a", "ab", "abc", "abcdefghijklmnop"])
+def test_suffix_arrays(alphabet):
+    random = np.random.default_rng(5)
+    for size in range(60):
+        data = "".join(random.choice(list(alphabet), size)).encode()
+        assert suffix_array(data).tolist() == sorted(range(size), key=lambda i: data[i:])
+
+
+@pytest.mark.parametrize("per_task", [20_000, 1])
+def test_repeated_text(spark, docs, empty, rows, monkeypatch, per_task):
+    monkeypatch.setattr(repeated_text, "TASK_CONTEXTS", per_task)
+    # A passage between different texts, and twice in a document between equal ones.
+    line = "a made-up passage of over fifty bytes that several documents have in common"
+    around = "0123456789" * 9
+    texts = [f"one {line} two", f"{around} {line} {around}\n{around} {line} {around}", line[5:], line[:49]]
+    extra = [(1000 + i, t) for i, t in enumerate(texts)]
+    rows = [r[:2] for r in rows] + extra
+    docs = docs.select("doc_id", "text").unionAll(spark.createDataFrame(extra, "doc_id long, text string"))
     got = {r.doc_id: r for r in repeated_text.remove_repeats(docs).collect()}
     first = {}
-    for doc_id, text, *_ in rows:
-        doc_id, data = len(rows) if doc_id is None else doc_id, (text or "").encode()
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
+        order, data = 1 << 62 if doc_id is None else doc_id, (text or "").encode()
         gone = bytearray(len(data))
         for i in range(len(data) - 49):
-            if first.setdefault(data[i : i + 50], doc_id) < doc_id:
+            if first.setdefault(data[i : i + 50], order) < order:
                 gone[i : i + 50] = b"\1" * 50
-        kept = bytes(b for b, g in zip(data, gone) if not g)
-        assert bytes(got[None if doc_id == len(rows) else doc_id].kept) == kept
+        assert bytes(got[doc_id].kept) == bytes(b for b, g in zip(data, gone) if not g)
     assert repeated_text.remove_repeats(empty).count() == 0
 
 

@@ -1,11 +1,15 @@
 """Removes text that an earlier document already has, byte by byte.
 
-Every string of ``length`` bytes holds short pieces; the one with the smallest
-hash is its anchor, chosen by content alone, so equal strings in different
-documents have equal anchors. Anchors are few. Where an anchor's surroundings
-are the same in an earlier document, all strings there are repeats; where they
-differ, which happens at the ends of a repeat, the strings themselves are
-compared, by 64-bit hashes.
+1. Anchors. Every string of ``length`` bytes holds short pieces; the one with the
+   smallest hash is its anchor, chosen by content alone, so equal strings in
+   different documents have equal anchors. Where an anchor's surroundings are the
+   same in an earlier document, all strings there are repeats.
+2. Suffix arrays. Where they differ, as they do at the ends of a repeat, the
+   strings are compared. Those around equal anchors that also agree in half of
+   what is beside them meet in one task, whose suffix array brings equal strings
+   together.
+3. Surroundings that too many documents share for one task are compared string
+   by string, by a grouping that Spark spreads over the cluster.
 """
 
 from __future__ import annotations
@@ -19,13 +23,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
-from tillroll.llm.tables import id_and_text, record_batch, saved, spark_schema
+from tillroll.llm.suffix_order import suffix_array
+from tillroll.llm.tables import id_and_text, parts_of, record_batch, saved, spark_schema
 
 #: Bytes of the pieces that anchors are.
 PIECE = 16
+#: Contexts of one core that a task compares at most; it has about as many in all.
+TASK_CONTEXTS = 20_000
 
 ANCHORS = pa.schema({"doc": pa.int64(), "place": pa.int64(), "anchor": pa.int64(), "around": pa.int64()})
-STRINGS = pa.schema({"doc": pa.int64(), "place": pa.int64(), "string": pa.int64()})
+#: ``around`` holds the bytes from ``place`` on that strings are taken from.
+CONTEXTS = pa.schema({"core": pa.int64(), "doc": pa.int64(), "tag": pa.int64(), "place": pa.int64(), "around": pa.binary()})
+#: Bytes from ``low`` to ``high`` of a text that go.
+SPANS = pa.schema({"doc": pa.int64(), "tag": pa.int64(), "low": pa.int64(), "high": pa.int64()})
 RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -111,65 +121,126 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     same_anchor, same_around = Window.partitionBy("anchor"), Window.partitionBy("anchor", "around")
     found = (
         rows.mapInArrow(find, spark_schema(ANCHORS))
-        .withColumns({"first": F.min("doc").over(same_around), "place_1": F.min("place").over(same_around.orderBy("doc"))})
+        .repartition("anchor")  # serves both windows
+        .withColumn("first", F.min("doc").over(same_around))
         .withColumns({"least": F.min("doc").over(same_anchor), "most": F.max("doc").over(same_anchor)})
         .withColumns({"one": F.min("around").over(same_anchor), "other": F.max("around").over(same_anchor)})
         .where("least < most")
     )
-    # Of equal surroundings the earliest stand for all in comparing strings.
+    # Of equal surroundings those of the earliest document stand for all.
     repeated = F.col("first") < F.col("doc")
-    open_ends = (F.col("one") < F.col("other")) & ~repeated & (F.col("place") == F.col("place_1"))
-    marks = saved(found.where(repeated | open_ends).select("doc", "place", repeated.alias("repeated")), "anchors")
+    marks = found.where(repeated | (F.col("one") < F.col("other")))
+    marks = saved(marks.select("doc", *_tag_and_place(), repeated.alias("repeated")), "anchors")
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
-            data = _Bytes(W.texts_as_bytes(batch["text"]))
-            count = np.array([len(p) for p in batch["places"].to_pylist()], np.int64)
-            text = np.repeat(np.arange(len(count)), count)
-            at = data.starts[text] + batch["places"].flatten().to_numpy()
-            low, high = _surroundings(at, data.starts[text], data.ends[text], length)
-            many = high - low - length + 1
-            start = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            start = np.unique(start)
-            text = np.searchsorted(data.ends, start, side="right")
-            place = batch["tag"].to_numpy()[text] << 32 | (start - data.starts[text])
-            yield record_batch(STRINGS, [batch["doc"].to_numpy()[text], place, data.hashes(start, start + length).astype(np.int64)])
-
-    strings = _with_places(rows, marks.where("not repeated"), "inner").mapInArrow(spell, spark_schema(STRINGS))
-    earlier = F.min("doc").over(Window.partitionBy("string")) < F.col("doc")
-    starts = strings.withColumn("earlier", earlier).where("earlier")
-    # A place is the start of a repeated string, or less than 0 for an anchor
-    # with repeated surroundings.
-    removed = marks.where("repeated").select("doc", F.bitwise_not("place").alias("place")).unionAll(starts.select("doc", "place"))
+            found = [[] for _ in CONTEXTS]
+            for doc, tag, text, places in zip(*(batch[c].to_pylist() for c in ("doc", "tag", "text", "places"))):
+                for core, start, around in _contexts(text.encode(), places, length):
+                    for column, value in zip(found, (core, doc, tag, start, around)):
+                        column.append(value)
+            yield record_batch(CONTEXTS, found)
+
+    places = marks.where("not repeated").groupBy("doc", "tag").agg(F.collect_list("place").alias("places"))
+    contexts = saved(rows.join(places, ["doc", "tag"]).mapInArrow(cores, spark_schema(CONTEXTS)), "contexts")
+    low, high = F.greatest(F.col("place") - (length - PIECE), F.lit(0)), F.col("place") + length
+    spans = marks.where("repeated").select("doc", "tag", low.alias("low"), high.alias("high"))
+    spans = spans.unionAll(_repeats(contexts, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
             texts = W.texts_as_bytes(batch["text"])
-            out = [_without(t, np.array(p or [], np.int64), length) for t, p in zip(texts, batch["places"].to_pylist())]
+            out = [_without(t, np.array(s or [], np.int64)) for t, s in zip(texts, batch["spans"].to_pylist())]
             yield record_batch(RESULT, [batch["doc_id"], *zip(*out)])
 
-    return _with_places(rows, removed, "left").mapInArrow(cut, spark_schema(RESULT))
-
-
-def _with_places(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    """The rows with the list of their marks' places."""
-    anchor = F.col("place") < 0
-    place = F.when(anchor, F.bitwise_not("place")).otherwise(F.col("place"))
-    own = place.bitwiseAND(F.lit((1 << 32) - 1))
-    lists = marks.select(
-        "doc", F.shiftright(place, 32).alias("tag"), F.when(anchor, F.bitwise_not(own)).otherwise(own).alias("place")
-    )
-    return rows.join(lists.groupBy("doc", "tag").agg(F.collect_list("place").alias("places")), ["doc", "tag"], how)
-
-
-def _without(text: bytes, places: np.ndarray, length: int) -> tuple:
-    """Result columns of a text, given what is repeated in it."""
-    anchors, starts = ~places[places < 0], places[places >= 0]
-    low, high = _surroundings(anchors, np.zeros_like(anchors), np.full_like(anchors, len(text)), length)
+    packed = F.collect_list(F.shiftleft("low", 32) + F.col("high")).alias("spans")
+    return rows.join(spans.groupBy("doc", "tag").agg(packed), ["doc", "tag"], "left").mapInArrow(cut, spark_schema(RESULT))
+
+
+def _tag_and_place() -> tuple:
+    return F.shiftright("place", 32).alias("tag"), F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).alias("place")
+
+
+def _contexts(text: bytes, anchors: list[int], length: int) -> Iterator[tuple[int, int, bytes]]:
+    """(hash of the core, start, bytes) of the strings that hold each anchor.
+
+    A string has half of its other bytes or more before the anchor, or after it.
+    Either way it holds a core, the anchor with so many bytes on that side, and
+    equal strings have equal cores."""
+    half = (length - PIECE + 1) // 2
+    for at in anchors:
+        before = max(0, at - (length - PIECE)), at - half, at - half, at + PIECE
+        after = max(0, at - (length - PIECE - half)), at, at, at + PIECE + half
+        for side, (first, last, low, high) in enumerate((before, after)):
+            last = min(last, len(text) - length)
+            if first <= last:
+                core = hashlib.blake2b(text[low:high], digest_size=8, salt=bytes([side])).digest()
+                yield int.from_bytes(core, "little", signed=True), first, text[first : last + length]
+
+
+def _repeats(contexts: DataFrame, length: int) -> DataFrame:
+    """SPANS of the strings in contexts that an earlier document has too."""
+    cores = contexts.groupBy("core").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.count("*").alias("n"))
+    cores = saved(cores.where("least < most").select("core", "n", (F.col("n") > TASK_CONTEXTS).alias("common")), "cores")
+    tasks = parts_of(cores.where("not common").agg(F.sum("n")).first()[0] or 0, TASK_CONTEXTS)
+    contexts = contexts.join(cores.drop("n"), "core")
+
+    def compare(task: pa.Table) -> pa.Table:
+        return _repeats_of_task(task, length)
+
+    task = F.pmod("core", F.lit(tasks)).alias("task")
+    few = contexts.where("not common").groupBy(task).applyInArrow(compare, spark_schema(SPANS))
+
+    starts = F.expr(f"sequence(0, length(around) - {length})")
+    strings = contexts.where("common").select("doc", "tag", "place", "around", F.explode(starts).alias("start"))
+    strings = strings.select("doc", "tag", (F.col("place") + F.col("start")).alias("low"), F.expr(f"substring(around, start + 1, {length})").alias("string"))
+    least = strings.groupBy("string").agg(F.min("doc").alias("least"))
+    many = strings.join(least, "string").where("least < doc").select("doc", "tag", "low", (F.col("low") + length).alias("high"))
+    return few.unionAll(many)
+
+
+def _repeats_of_task(task: pa.Table, length: int) -> pa.Table:
+    doc = task["doc"].to_numpy()
+    coded = task["around"].combine_chunks().dictionary_encode()
+    around, kind = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    earliest = np.full(len(around), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kind, doc)
+    # Strings of the distinct contexts, in the order of their suffixes.
+    data = b"".join(around)
+    sizes = np.array([len(a) for a in around])
+    ends = np.cumsum(sizes)
+    order = suffix_array(data)
+    owner = np.searchsorted(ends, order, side="right")
+    inside = order + length <= ends[owner]
+    order, owner = order[inside], owner[inside]
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), length)
+    new = np.ones(len(order), bool)
+    for at in range(1, len(order), 1 << 16):
+        to = min(at + (1 << 16), len(order))
+        new[at:to] = (strings[order[at:to]] != strings[order[at - 1 : to - 1]]).any(axis=1)
+    first = np.full(len(data), np.iinfo(np.int64).max)
+    runs = np.flatnonzero(new)
+    first[order] = np.repeat(np.minimum.reduceat(earliest[owner], runs), np.diff(runs, append=len(order)))
+    # Every context, those that are equal too, against the first with the string.
+    many = sizes[kind] - length + 1
+    row = np.repeat(np.arange(len(doc)), many)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+    gone = first[(ends - sizes)[kind[row]] + offset] < doc[row]
+    row, offset = row[gone], offset[gone]
+    # Strings that start one after the other are one span.
+    opens = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(offset, prepend=-2) != 1))
+    closes = np.append(opens[1:], len(row))[: len(opens)] - 1
+    place = task["place"].to_numpy()[row[opens]]
+    columns = [doc[row[opens]], task["tag"].to_numpy()[row[opens]], place + offset[opens], place + offset[closes] + length]
+    return pa.table([pa.array(c, pa.int64()) for c in columns], schema=SPANS)
+
+
+def _without(text: bytes, spans: np.ndarray) -> tuple:
+    """Result columns of a text, given the spans that go (start and end packed)."""
     change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, np.concatenate([low, starts]), 1)
-    np.add.at(change, np.concatenate([high, starts + length]), -1)
+    np.add.at(change, spans >> 32, 1)
+    np.add.at(change, np.minimum(spans & 0xFFFFFFFF, len(text)), -1)
     gone = np.cumsum(change[:-1]) > 0
     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-    spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-    return len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept
+    edges = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+    return len(text), int(gone.sum()), edges, hashlib.sha256(kept).hexdigest(), kept
