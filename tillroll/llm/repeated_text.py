@@ -62,7 +62,8 @@ class _Bytes:
     """Texts end to end, with hashes of any of their parts."""
 
     def __init__(self, texts: list[bytes]):
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        self.joined = b"".join(texts)
+        data = np.frombuffer(self.joined, np.uint8)
         sizes = np.array([len(t) for t in texts], np.int64)
         self.ends = np.cumsum(sizes)
         self.starts = self.ends - sizes
@@ -73,21 +74,35 @@ class _Bytes:
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return W.mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
-    def anchors(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, place and hash of the anchors of all strings."""
-        total = len(self.sums) - 1
-        if total < length:
-            return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
-        place = np.arange(total - PIECE + 1)
+    def lowest(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all pieces, and for each string the lowest of its own;
+        0 where a string would not lie inside one text."""
+        place = np.arange(len(self.joined) - PIECE + 1)
         pieces = self.hashes(place, place + PIECE) | np.uint64(1)
         lowest = _sliding(pieces, length - PIECE + 1, np.minimum)
         text = np.repeat(np.arange(len(self.ends)), self.ends - self.starts)[: len(lowest)]
-        lowest[np.arange(len(lowest)) + length > self.ends[text]] = 0  # not inside one text
+        lowest[np.arange(len(lowest)) + length > self.ends[text]] = 0
+        return pieces, lowest
+
+    def anchors(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, place and hash of the anchors of all strings."""
+        if len(self.joined) < length:
+            return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
+        pieces, lowest = self.lowest(length)
         edge = np.zeros(length - PIECE, np.uint64)
         chosen = _sliding(np.concatenate([edge, lowest, edge]), length - PIECE + 1, np.maximum) == pieces
         at = np.flatnonzero(chosen)
         return np.searchsorted(self.ends, at, side="right"), at, pieces[at]
 
+    def strings_of(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First and last start of the strings whose anchors are at ``at``."""
+        pieces, lowest = self.lowest(length)
+        reach = length - PIECE
+        edge = np.zeros(reach, np.uint64)
+        near = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, lowest, edge]), reach + 1)
+        own = near[at] == pieces[at][:, None]
+        return at - reach + own.argmax(axis=1), at - own[:, ::-1].argmax(axis=1)
+
 
 def _surroundings(at: np.ndarray, start: np.ndarray, end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """From the first to the last byte of the strings that hold an anchor."""
@@ -134,12 +149,14 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
-            found = [[] for _ in CONTEXTS]
-            for doc, tag, text, places in zip(*(batch[c].to_pylist() for c in ("doc", "tag", "text", "places"))):
-                for core, start, around in _contexts(text.encode(), places, length):
-                    for column, value in zip(found, (core, doc, tag, start, around)):
-                        column.append(value)
-            yield record_batch(CONTEXTS, found)
+            data = _Bytes(W.texts_as_bytes(batch["text"]))
+            text = np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths().to_numpy())
+            at = data.starts[text] + batch["places"].flatten().to_numpy()
+            for core, first, end, which in _contexts(data, at, length):
+                own = text[which]
+                around = [data.joined[a:b] for a, b in zip(first.tolist(), end.tolist())]
+                doc, tag = (batch[c].to_numpy()[own] for c in ("doc", "tag"))
+                yield record_batch(CONTEXTS, [core, doc, tag, first - data.starts[own], around])
 
     places = marks.where("not repeated").groupBy("doc", "tag").agg(F.collect_list("place").alias("places"))
     contexts = saved(rows.join(places, ["doc", "tag"]).mapInArrow(cores, spark_schema(CONTEXTS)), "contexts")
@@ -161,45 +178,57 @@ def _tag_and_place() -> tuple:
     return F.shiftright("place", 32).alias("tag"), F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).alias("place")
 
 
-def _contexts(text: bytes, anchors: list[int], length: int) -> Iterator[tuple[int, int, bytes]]:
-    """(hash of the core, start, bytes) of the strings that hold each anchor.
+def _contexts(data: _Bytes, at: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """(hash of the core, start, end, index in ``at``) of the strings that have
+    their anchors at ``at``.
 
     A string has half of its other bytes or more before the anchor, or after it.
     Either way it holds a core, the anchor with so many bytes on that side, and
     equal strings have equal cores."""
     half = (length - PIECE + 1) // 2
-    for at in anchors:
-        before = max(0, at - (length - PIECE)), at - half, at - half, at + PIECE
-        after = max(0, at - (length - PIECE - half)), at, at, at + PIECE + half
-        for side, (first, last, low, high) in enumerate((before, after)):
-            last = min(last, len(text) - length)
-            if first <= last:
-                core = hashlib.blake2b(text[low:high], digest_size=8, salt=bytes([side])).digest()
-                yield int.from_bytes(core, "little", signed=True), first, text[first : last + length]
+    first, last = data.strings_of(at, length)
+    before = first, np.minimum(last, at - half), at - half, at + PIECE
+    after = np.maximum(first, at - half + 1), last, at, at + PIECE + half
+    for side, (first, last, low, high) in enumerate((before, after)):
+        some = np.flatnonzero(first <= last)
+        core = W.mix(data.hashes(low[some], high[some]) + np.uint64(side))
+        yield core.astype(np.int64), first[some], last[some] + length, some
 
 
 def _repeats(contexts: DataFrame, length: int) -> DataFrame:
     """SPANS of the strings in contexts that an earlier document has too."""
-    cores = contexts.groupBy("core").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.count("*").alias("n"))
-    cores = saved(cores.where("least < most").select("core", "n", (F.col("n") > TASK_CONTEXTS).alias("common")), "cores")
-    tasks = parts_of(cores.where("not common").agg(F.sum("n")).first()[0] or 0, TASK_CONTEXTS)
-    contexts = contexts.join(cores.drop("n"), "core")
+    cores = contexts.groupBy("core").count().where(F.col("count") > TASK_CONTEXTS)
+    common = saved(cores.select("core"), "common-cores")
+    some_common = common.limit(1).count() > 0
+    tasks = F.pmod("core", F.lit(parts_of(contexts.count(), TASK_CONTEXTS))).alias("task")
 
     def compare(task: pa.Table) -> pa.Table:
         return _repeats_of_task(task, length)
 
-    task = F.pmod("core", F.lit(tasks)).alias("task")
-    few = contexts.where("not common").groupBy(task).applyInArrow(compare, spark_schema(SPANS))
-
-    starts = F.expr(f"sequence(0, length(around) - {length})")
-    strings = contexts.where("common").select("doc", "tag", "place", "around", F.explode(starts).alias("start"))
-    strings = strings.select("doc", "tag", (F.col("place") + F.col("start")).alias("low"), F.expr(f"substring(around, start + 1, {length})").alias("string"))
+    few = contexts.join(common, "core", "left_anti") if some_common else contexts
+    few = few.groupBy(tasks).applyInArrow(compare, spark_schema(SPANS))
+    if not some_common:
+        return few
+    strings = contexts.join(common, "core", "left_semi").select(
+        "doc", "tag", "place", "around", F.explode(F.expr(f"sequence(0, length(around) - {length})")).alias("start")
+    )
+    string = F.expr(f"substring(around, start + 1, {length})").alias("string")
+    strings = strings.select("doc", "tag", (F.col("place") + F.col("start")).alias("low"), string)
     least = strings.groupBy("string").agg(F.min("doc").alias("least"))
-    many = strings.join(least, "string").where("least < doc").select("doc", "tag", "low", (F.col("low") + length).alias("high"))
-    return few.unionAll(many)
+    many = strings.join(least, "string").where("least < doc")
+    return few.unionAll(many.select("doc", "tag", "low", (F.col("low") + length).alias("high")))
 
 
 def _repeats_of_task(task: pa.Table, length: int) -> pa.Table:
+    # Cores that only one document has say nothing.
+    core, doc = task["core"].to_numpy(), task["doc"].to_numpy()
+    order = np.lexsort((doc, core))
+    runs = np.flatnonzero(np.diff(core[order], prepend=core[order[0]] ^ 1))
+    ends = np.append(runs[1:], len(order))
+    shared = doc[order[runs]] < doc[order[ends - 1]]
+    task = task.take(pa.array(np.sort(order[np.repeat(shared, ends - runs)])))
+    if not len(task):
+        return SPANS.empty_table()
     doc = task["doc"].to_numpy()
     coded = task["around"].combine_chunks().dictionary_encode()
     around, kind = coded.dictionary.to_pylist(), coded.indices.to_numpy()

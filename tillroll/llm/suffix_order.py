@@ -37,7 +37,7 @@ def _lyndon_groups(symbols: np.ndarray) -> tuple[list[int], list[int]]:
     while end > 0:
         start = group[members[end - 1]]
         pointed: dict[int, int] = {}
-        for suffix in sorted(members[start:end]):
+        for suffix in sorted(members[start:end]) if end - start > 1 else members[start:end]:
             other = suffix - 1
             while other >= 0 and group[other] >= start:
                 other = before[other]
@@ -45,6 +45,17 @@ def _lyndon_groups(symbols: np.ndarray) -> tuple[list[int], list[int]]:
             if other >= 0:
                 pointed[other] = pointed.get(other, 0) + 1
         end = start
+        if len(pointed) == 1:  # the same as below, for a single one
+            (other,) = pointed
+            old = group[other]
+            size[old] -= 1
+            here, last = place[other], old + size[old]
+            swapped = members[last]
+            members[here], members[last] = swapped, other
+            place[swapped], place[other] = here, last
+            group[other] = last
+            size[last] += 1
+            continue
         by_count = defaultdict(list)
         for other, count in pointed.items():
             by_count[count].append(other)
