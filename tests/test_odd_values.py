@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import line_revenue, parse_sale_time, share_of
 from tillroll.functions.csvline import csv_fields
+from tillroll.sources.api import scan_json_envelope
 
 
 def test_long_quoted_field_is_split(spark):
@@ -28,3 +29,14 @@ def test_time_followed_by_a_line_break_is_invalid(spark):
 def test_share_is_zero_only_for_the_whole(spark):
     rows = spark.createDataFrame([(None, 4.0), (1.0, 0.0), (1.0, None), (1.0, 4.0)], "part double, whole double")
     assert [r[0] for r in rows.select(share_of("part", "whole")).collect()] == [None, 0.0, 0.0, 0.25]
+
+
+def test_json_value_of_another_kind_is_null(spark):
+    # Made-up sales; each field of the second has the wrong JSON kind.
+    body = """{"data": [{"transaction_id": "A1", "quantity": 3, "unit_price": 12.345, "api_ingestion_flag": true},
+      {"transaction_id": 123, "store_id": true, "product_id": {"a": 1}, "quantity": "3", "unit_price": "12.5"}]}"""
+    pages = spark.createDataFrame([(1, None, 200, body)], "response_id long, requested_at timestamp_ntz, http_status int, body string")
+    columns = ["transaction_id", "store_id", "product_id", "quantity", "unit_price", "api_ingestion_flag"]
+    first, second = scan_json_envelope(pages).orderBy("element_index").select(columns).collect()
+    assert [str(v) for v in first] == ["A1", "None", "None", "3", "12.35", "True"]
+    assert list(second) == [None] * 6

@@ -10,16 +10,27 @@ a NULL field instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas as S
 
-_API_FIELDS = [f.name for f in S.API_SALE.fields]
+#: The envelope with every field of a sale as it stands in the JSON.
+_RAW_ENVELOPE = "data array<struct<" + ", ".join(f"{f.name} variant" for f in S.API_SALE.fields) + ">>"
+#: The kinds of JSON value that a column takes.
+_KINDS = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "decimal": "(BIGINT|DECIMAL|DOUBLE).*"}
+
+
+def _typed(field: T.StructField) -> Column:
+    """A sale's field in its column's type; NULL if its JSON kind is another."""
+    value, sql_type = F.col(f"_sale.{field.name}"), field.dataType.simpleString()
+    fits = F.schema_of_variant(value).rlike(f"^{_KINDS[sql_type.split('(')[0]]}$")
+    return F.when(fits, F.try_variant_get(value, "$", sql_type)).alias(field.name)
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("_env", F.from_json("body", S.API_ENVELOPE))
+    return responses.withColumn("_env", F.from_json("body", _RAW_ENVELOPE))
 
 
 def _unnest(responses: DataFrame, *keep: str) -> DataFrame:
@@ -31,7 +42,7 @@ def _unnest(responses: DataFrame, *keep: str) -> DataFrame:
         _parsed(responses)
         .select(*keep, F.posexplode_outer("_env.data").alias("element_index", "_sale"))
         .where(F.col("element_index").isNotNull())
-        .select(*[F.col(f"_sale.{n}").alias(n) for n in _API_FIELDS], *keep, "element_index")
+        .select(*[_typed(f) for f in S.API_SALE.fields], *keep, "element_index")
     )
 
 
@@ -74,7 +85,7 @@ def latest_ok_payloads(fetch_log: DataFrame) -> DataFrame:
 def payload_sales(payloads: DataFrame) -> DataFrame:
     """Sale rows of the chosen payload per endpoint, with the element index."""
     rows = _unnest(payloads.select("endpoint", "body"), "endpoint")
-    return rows.select(*_API_FIELDS, "endpoint", F.col("element_index").cast("int"))
+    return rows.select(*S.API_SALE.fieldNames(), "endpoint", F.col("element_index").cast("int"))
 
 
 def api_fetch_health(fetch_log: DataFrame) -> DataFrame:
