@@ -15,14 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
-from tillroll.operators.conform import (
-    dedup_transactions,
-    filter_valid_sales,
-    rejected_sales,
-    stacked_sales,
-    timed_sales,
-)
-from tillroll.operators.fact import fact_from_timed
+from tillroll.functions import parse_sale_time
+from tillroll.operators.conform import dedup_transactions, stacked_sales
 from tillroll.operators.fact_sql import FACT_CTES
 from tillroll.sources.tables import SalesInputs
 
@@ -168,9 +162,6 @@ def filter_options(labelled: DataFrame) -> DataFrame:
 def row_counts(inputs: SalesInputs) -> DataFrame:
     """Rows at each stage of the build, and the rows each stage removed."""
     stacked = stacked_sales(inputs)
-    deduped = dedup_transactions(stacked)
-    valid = filter_valid_sales(deduped)
-    fact = fact_from_timed(timed_sales(valid), inputs.dim_products)
     raw = stacked.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
     raw = raw.select(F.concat(F.lit("raw_"), F.col("source")).alias("stage"), "rows")
     # Every raw stage appears even when its source is empty.
@@ -180,15 +171,19 @@ def row_counts(inputs: SalesInputs) -> DataFrame:
         .select("stage", F.coalesce("rows", F.lit(0)).alias("rows"))
     )
 
-    def one(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-
-    counts = (
-        stages.unionByName(one("deduplicated", deduped))
-        .unionByName(one("valid", valid))
-        .unionByName(one("rejected", rejected_sales(valid)))
-        .unionByName(one("fact", fact))
+    # All later stages from one pass; a sale is in the fact once for each time
+    # its product is listed, at least once.
+    listed = inputs.dim_products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_listed"))
+    valid = F.coalesce((F.col("quantity") > 0) & (F.col("total_amount") > 0), F.lit(False))
+    timed = parse_sale_time(F.col("transaction_timestamp")).isNotNull()
+    judged = dedup_transactions(stacked).select("product_id", valid.alias("_valid"), (valid & timed).alias("_timed"))
+    later = judged.join(listed, "product_id", "left").agg(
+        F.count(F.lit(1)).alias("deduplicated"),
+        F.count_if("_valid").alias("valid"),
+        F.count_if(F.col("_valid") & ~F.col("_timed")).alias("rejected"),
+        F.coalesce(F.sum(F.when(F.col("_timed"), F.coalesce("_listed", F.lit(1)))), F.lit(0)).alias("fact"),
     )
+    counts = stages.unionByName(later.unpivot([], later.columns, "stage", "rows"))
     total = F.sum(F.when(F.col("stage").startswith("raw_"), F.col("rows"))).over(Window.partitionBy())
     dedup_rows = F.max(F.when(F.col("stage") == "deduplicated", F.col("rows"))).over(Window.partitionBy())
     return counts.select(
