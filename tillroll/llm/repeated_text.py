@@ -28,6 +28,8 @@ from tillroll.llm.tables import id_and_text, parts_of, record_batch, saved, spar
 
 #: Bytes of the pieces that anchors are.
 PIECE = 16
+#: Text hashed at a time: the arrays, eight bytes for each byte, stay in a cache.
+SLICE_BYTES = 256 << 10
 #: Contexts of one core that a task compares at most; it has about as many in all.
 TASK_CONTEXTS = 20_000
 
@@ -77,11 +79,11 @@ class _Bytes:
     def lowest(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all pieces, and for each string the lowest of its own;
         0 where a string would not lie inside one text."""
-        place = np.arange(len(self.joined) - PIECE + 1)
-        pieces = self.hashes(place, place + PIECE) | np.uint64(1)
+        sums = self.sums[PIECE:] - self.sums[:-PIECE]
+        pieces = W.mix(sums * self.inverse[: len(sums)]) | np.uint64(1)
         lowest = _sliding(pieces, length - PIECE + 1, np.minimum)
-        text = np.repeat(np.arange(len(self.ends)), self.ends - self.starts)[: len(lowest)]
-        lowest[np.arange(len(lowest)) + length > self.ends[text]] = 0
+        for start, end in zip(self.starts.tolist(), self.ends.tolist()):
+            lowest[max(start, end - length + 1) : end] = 0
         return pieces, lowest
 
     def anchors(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +126,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     rows = id_and_text(docs).select("doc_id", order, tag, "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches):
+        for batch in W.slices(batches, size=SLICE_BYTES):
             data = _Bytes(W.texts_as_bytes(batch["text"]))
             text, at, anchor = data.anchors(length)
             doc, tag = (batch[c].to_numpy()[text] for c in ("doc", "tag"))
@@ -148,7 +150,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     marks = saved(marks.select("doc", *_tag_and_place(), repeated.alias("repeated")), "anchors")
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches):
+        for batch in W.slices(batches, size=SLICE_BYTES):
             data = _Bytes(W.texts_as_bytes(batch["text"]))
             text = np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths().to_numpy())
             at = data.starts[text] + batch["places"].flatten().to_numpy()
@@ -165,7 +167,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = spans.unionAll(_repeats(contexts, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in W.slices(batches):
+        for batch in W.slices(batches, size=SLICE_BYTES):
             texts = W.texts_as_bytes(batch["text"])
             out = [_without(t, np.array(s or [], np.int64)) for t, s in zip(texts, batch["spans"].to_pylist())]
             yield record_batch(RESULT, [batch["doc_id"], *zip(*out)])
@@ -219,6 +221,44 @@ def _repeats(contexts: DataFrame, length: int) -> DataFrame:
     return few.unionAll(many.select("doc", "tag", "low", (F.col("low") + length).alias("high")))
 
 
+def _shared_parts(task: pa.Table, length: int) -> tuple:
+    """(doc, tag, place, distinct parts, part number) of the parts of contexts
+    whose strings two documents have, going by the strings' hashes. What one
+    document alone has need not be sorted, and cut so, the contexts on both
+    sides of a repeat's end are mostly equal."""
+    doc = task["doc"].to_numpy()
+    coded = task["around"].combine_chunks().dictionary_encode()
+    around, kind = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    least = np.full(len(around), np.iinfo(np.int64).max)
+    most = np.full(len(around), np.iinfo(np.int64).min)
+    np.minimum.at(least, kind, doc)
+    np.maximum.at(most, kind, doc)
+    data = _Bytes(around)
+    many = data.ends - data.starts - length + 1
+    owner = np.repeat(np.arange(len(around)), many)
+    start = np.arange(len(owner)) + np.repeat(data.starts - (np.cumsum(many) - many), many)
+    hashes = data.hashes(start, start + length)
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    runs = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    several = np.minimum.reduceat(least[owner[order]], runs) < np.maximum.reduceat(most[owner[order]], runs)
+    shared = np.empty(len(order), bool)
+    shared[order] = np.repeat(several, np.diff(runs, append=len(order)))
+    start, owner = start[shared], owner[shared]
+    # Strings that start one after the other in a context are one part.
+    opens = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
+    closes = np.append(opens[1:], len(start))[: len(opens)] - 1
+    low, high, owner = start[opens], start[closes] + length, owner[opens]
+    parts = pa.array([data.joined[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary()).dictionary_encode()
+    # Every context has the parts of its kind.
+    count = np.bincount(owner, minlength=len(around))
+    row = np.repeat(np.arange(len(doc)), count[kind])
+    first = np.cumsum(count) - count
+    part = np.arange(len(row)) + np.repeat(first[kind] - (np.cumsum(count[kind]) - count[kind]), count[kind])
+    place = task["place"].to_numpy()[row] + low[part] - data.starts[owner[part]]
+    return doc[row], task["tag"].to_numpy()[row], place, parts.dictionary.to_pylist(), parts.indices.to_numpy()[part]
+
+
 def _repeats_of_task(task: pa.Table, length: int) -> pa.Table:
     # Cores that only one document has say nothing.
     core, doc = task["core"].to_numpy(), task["doc"].to_numpy()
@@ -229,9 +269,9 @@ def _repeats_of_task(task: pa.Table, length: int) -> pa.Table:
     task = task.take(pa.array(np.sort(order[np.repeat(shared, ends - runs)])))
     if not len(task):
         return SPANS.empty_table()
-    doc = task["doc"].to_numpy()
-    coded = task["around"].combine_chunks().dictionary_encode()
-    around, kind = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    doc, tag, place, around, kind = _shared_parts(task, length)
+    if not len(doc):
+        return SPANS.empty_table()
     earliest = np.full(len(around), np.iinfo(np.int64).max)
     np.minimum.at(earliest, kind, doc)
     # Strings of the distinct contexts, in the order of their suffixes.
@@ -259,8 +299,8 @@ def _repeats_of_task(task: pa.Table, length: int) -> pa.Table:
     # Strings that start one after the other are one span.
     opens = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(offset, prepend=-2) != 1))
     closes = np.append(opens[1:], len(row))[: len(opens)] - 1
-    place = task["place"].to_numpy()[row[opens]]
-    columns = [doc[row[opens]], task["tag"].to_numpy()[row[opens]], place + offset[opens], place + offset[closes] + length]
+    own = row[opens]
+    columns = [doc[own], tag[own], place[own] + offset[opens], place[own] + offset[closes] + length]
     return pa.table([pa.array(c, pa.int64()) for c in columns], schema=SPANS)
 
 
