@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tillroll.operators import conform, marts, quality, reports
 from tillroll.operators.fact import build_fact, valid_sales
-from tillroll.plans import nightly, publish
+from tillroll.plans import nightly, publish, queries
 from tillroll.sources import uploads
 
 
@@ -144,6 +144,18 @@ def test_publish_blocks_then_publishes(spark):
     assert all(present.values()) and len(present) == 6
 
 
+def test_published_sales_and_uploads_read_back(spark):
+    inputs = fixtures.edge_inputs(spark, with_full_discount=False)
+    uploads, result = publish.refresh_with_uploads(spark, inputs, tempfile.mkdtemp(prefix="run-"))
+    assert result.published
+    fact = {r.transaction_id: r for r in result.build.fact.collect()}
+    assert {r.transaction_id for r in uploads.collect()} == {t for t, r in fact.items() if r.source == "upload"}
+    names = {r.product_id: r.product_name for r in inputs.dim_products.collect()}
+    back = queries.scan_published(spark, "unused", location=result.build.location).collect()
+    assert {r.transaction_id: r.sale_date for r in back} == {t: r.sale_date for t, r in fact.items()}
+    assert all(r.product_name == names.get(r.product_id) for r in back) and len(back) == 4
+
+
 def test_export_round_trip(spark):
     out = tempfile.mkdtemp(prefix="run-")
     build = nightly.write_star_schema(spark, fixtures.edge_inputs(spark), f"{out}/tables", export=False)

@@ -6,9 +6,10 @@ import datetime as dt
 import tempfile
 
 from tests import fixtures
-from tillroll.operators import marts, reports
+from tillroll.operators import marts, measures, reports
 from tillroll.operators.conform import dedup_transactions, stacked_sales
 from tillroll.operators.fact import build_fact
+from tillroll.plans import queries
 from tillroll.sinks.files import read_fact_parquet, write_fact_parquet
 from tillroll.sources import read_inputs
 
@@ -53,3 +54,10 @@ def test_date_slice_prunes_fact_partitions(spark):
     scan = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
     assert "year" in scan.split("PartitionFilters")[1].split("]")[0]
     assert sliced.count() == 5
+
+
+def test_period_measures_and_key_checks_read_sales_few_times(spark, sf001):
+    fact = build_fact(read_inputs(spark, sf001))
+    for measure in (measures.ytd_revenue, measures.prior_year_revenue, measures.yoy_growth):
+        assert _plan(measure(fact)).count("batch_sales.parquet") <= 2
+    assert _plan(queries.check_primary_keys(spark, sf001)).count("batch_sales.parquet") == 0  # one written fact

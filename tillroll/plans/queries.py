@@ -17,7 +17,7 @@ from tillroll.operators import analytics, conform, marts, measures, quality, rep
 from tillroll.operators import fact as fact_ops
 from tillroll.plans import nightly, publish
 from tillroll.plans.workspace import new_run_folder
-from tillroll.sinks.files import read_fact_parquet
+from tillroll.sinks.files import read_fact_parquet, write_fact_parquet
 from tillroll.sources import api, batch, uploads
 from tillroll.sources.dimensions import scan_dimensions as _scan_dimensions
 from tillroll.sources.tables import SalesInputs, read_inputs
@@ -296,7 +296,12 @@ def check_schema(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Repeated and NULL keys of the six published tables. The fact is written
+    once, as its own key and those of both summaries are checked."""
     i, fact = _fact(spark, input_dir)
+    path = f"{new_run_folder(spark, 'key-check')}/fact_sales"
+    write_fact_parquet(fact, path)
+    fact = read_fact_parquet(spark, path)
     return quality.check_primary_keys(
         {
             "fact_sales": (fact, ["transaction_id"]),
@@ -359,13 +364,12 @@ def register_warehouse(spark: SparkSession, input_dir: str, location: str | None
 
 
 def scan_published(spark: SparkSession, input_dir: str, location: str | None = None) -> DataFrame:
-    """The written fact re-read for reporting, with its store labels."""
-    loc = location or new_run_folder(spark, "build")
+    """The published fact with the labels of its stores and products, read from
+    ``location``; without one, from a new build of the inputs."""
     if location is None:
-        nightly.write_star_schema(spark, read_inputs(spark, input_dir), loc, export=False)
-    fact = read_fact_parquet(spark, f"{loc}/fact_sales")
-    stores = spark.read.parquet(f"{loc}/dim_stores")
-    return reports.fill_report_labels(fact, stores)
+        location = new_run_folder(spark, "build")
+        nightly.write_star_schema(spark, read_inputs(spark, input_dir), location, export=False)
+    return publish.read_published(spark, location)
 
 
 # Further analyses.

@@ -43,54 +43,3 @@ def batch_sale_lines(batch_sales: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("_at"),
         F.lit(None).cast("bigint").alias("_rid"),
     )
-
-
-def read_batch_files(spark, paths) -> DataFrame:
-    """Read batch sale CSV files into the batch-line shape, aligning columns
-    by header name (files may order their columns differently).
-
-    Files are read as text. A line's number comes from its split and its
-    position in the split: per (file, split) the smallest row id and the row
-    count are aggregated, and the running count of earlier splits of the same
-    file gives each split's first line number. No step sorts or groups a
-    whole file's lines, so a very large file spreads over many tasks. The
-    header of each file is the first line of its first split; fields are
-    mapped to the canonical names by position in that header. The landing
-    time is the file's modification time. Lines of a file that lack a header
-    or are blank are dropped.
-    """
-    from tillroll.functions.csvline import csv_fields
-
-    text = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("ingested_at"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.col("value").alias("line"),
-    )
-    blocks = text.groupBy("source_file", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = text.join(blocks, ["source_file", "_block"], "inner").withColumn(
-        "_line", (F.col("_before") + F.col("_rid") - F.col("_first")).cast("int")
-    )
-    headers = numbered.where(F.col("_line") == 0).select(
-        "source_file", F.transform(csv_fields(F.col("line")), lambda h: F.lower(F.trim(h))).alias("_hdr")
-    )
-    body = numbered.where((F.col("_line") > 0) & ~F.col("line").rlike(r"^\s*$")).join(headers, "source_file", "inner")
-    body = body.withColumn("_f", csv_fields(F.col("line")))
-
-    def field(name: str):
-        pos = F.array_position(F.col("_hdr"), F.lit(name)).cast("int")
-        return F.nullif(F.try_element_at(F.col("_f"), F.when(pos > 0, pos)), F.lit(""))
-
-    typed = []
-    for name, dtype in S.SALE_FIELDS:
-        v = field(name)
-        if name == "quantity":
-            d = v.try_cast("decimal(38,10)")
-            v = F.when(d == F.floor(d), d.try_cast("int"))
-        elif dtype.simpleString() != "string":
-            v = v.try_cast(dtype)
-        typed.append(v.alias(name))
-    return body.select(*typed, "source_file", F.col("_line").alias("line_number"), "ingested_at")
