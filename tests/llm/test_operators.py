@@ -267,6 +267,16 @@ def test_language_model(docs, empty, rows):
     assert lm_scoring.score_documents(empty).count() == 0
 
 
+def test_language_model_learns_from_every_document(spark):
+    """Each long document alone shows what follows its own made-up word."""
+    folds = [zlib.crc32(str(i).encode()) % 5 for i in range(400)]
+    taught, asked = ([i for i, f in enumerate(folds) if (f == 1) == held][:40] for held in (False, True))
+    texts = [(i, f"a{k} b{k} " * 9_000) for k, i in enumerate(taught)] + [(i, f"a{k} b{k} " * 50) for k, i in enumerate(asked)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.score / r.n_tokens for r in lm_scoring.score_documents(docs).collect()}
+    assert min(got[i] for i in asked) > -0.5
+
+
 def test_toxicity_of_unseen_documents(spark, empty):
     random = np.random.default_rng(1)
     words = ["".join(random.choice(list("abcdefgh"), 4)) for _ in range(300)]

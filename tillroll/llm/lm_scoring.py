@@ -4,10 +4,15 @@ Word counts cover all training documents. The most frequent words are dealt
 into classes; the network gives the next word's class and, in the class, the
 word. All other words form the last class, in which a word's share is its
 share of the counts. The state is carried through a whole document.
+
+All training documents teach the network. In each of a few rounds every task
+learns from its own documents, and the mean of what the tasks have learnt, by
+their words, starts the next round.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,9 +31,15 @@ CLASSES, CLASS_WORDS = 32, 32
 NETWORK_WORDS = CLASSES * CLASS_WORDS
 #: Most frequent words whose counts every task holds; others are joined.
 HELD_WORDS = 1 << 17
-#: The network learns from at most this many words, of documents chosen by hash.
-TRAINING_WORDS, TRAINING_DOCUMENTS = 600_000, 2_000
-STREAMS, UNROLLED, EPOCHS = 128, 24, 2
+#: Rounds of learning. Up to FEW_WORDS in all, each goes over all documents; of
+#: more, each takes a half or a quarter, so that every document has its turn.
+ROUNDS, FEW_WORDS = 4, 4_000_000
+#: Streams of text that are learnt side by side at most, and words of each that
+#: make one update.
+STREAMS, UNROLLED = 256, 24
+#: Words learnt for each set of weights that reaches the driver at first; it
+#: grows with the square root of the input.
+MERGED_WORDS = 100_000_000
 WIDTH = 16
 #: Text scored at a time; long documents then have others to run beside.
 SLICE = 8 << 20
@@ -37,6 +48,7 @@ SLICE = 8 << 20
 END = np.uint64(0)
 
 COUNTS = pa.schema({"word": pa.int64(), "count": pa.int64()})
+LEARNT = pa.schema({"words": pa.int64(), "weights": pa.binary()})
 SCORED = pa.schema(
     {
         "row": pa.int64(),
@@ -90,14 +102,15 @@ class Vocabulary:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    """Of each column."""
+    x = x - x.max(0)
+    return x - np.log(np.exp(x).sum(0))
 
 
 class LanguageModel:
     """Next-word probabilities: P(class | before) * P(word | class, before)."""
 
-    def __init__(self, vocabulary: Vocabulary, tokens: np.ndarray):
+    def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.weights = start_weights(
             np.random.default_rng(5),
@@ -107,57 +120,78 @@ class LanguageModel:
             words=(WIDTH + 1, CLASSES, CLASS_WORDS),
         )
         self.weights["into"] *= 8
-        self._train(vocabulary.look_up(tokens)[0])
-
-    def _train(self, words: np.ndarray) -> None:
-        """Truncated backpropagation: streams of text side by side, the state
-        carried from one run of steps to the next."""
-        length = len(words) // STREAMS
-        streams = words[: length * STREAMS].reshape(STREAMS, length).T
-        adam, w = Adam(self.weights, 0.01), self.weights
-        for _ in range(EPOCHS):
-            state = np.zeros((STREAMS, WIDTH), np.float32)
-            for at in range(0, length - 1, UNROLLED):
-                now, following = streams[at : at + UNROLLED], streams[at + 1 : at + 1 + UNROLLED]
-                now = now[: len(following)]
-                states, kept = forward(w["into"][now], state, w["state"])
-                state = states[-1]
-                gradients, to_states = self._output_gradients(states.reshape(-1, WIDTH), following.ravel())
-                to_inputs, gradients["state"] = backward(to_states.reshape(states.shape), kept, w["state"])
-                gradients["into"] = np.zeros_like(w["into"])
-                np.add.at(gradients["into"], now.ravel(), to_inputs.reshape(-1, 3 * WIDTH))
-                adam.update(gradients)
-
-    def _by_class(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The places of the words of each class, but the last."""
-        order = np.argsort(words, kind="stable")
-        bounds = np.searchsorted(words[order], np.arange(CLASSES + 1) * CLASS_WORDS)
+
+    def packed(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def unpack(self, row: np.ndarray) -> None:
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        for w, part in zip(self.weights.values(), np.split(row, ends[:-1])):
+            w[...] = part.reshape(w.shape)
+
+    def learn(self, words: np.ndarray, adam: Adam) -> None:
+        """Truncated backpropagation over whole texts, each closed by an end:
+        streams of text side by side, the state carried from one run of steps
+        to the next. Streams have one length and together hold every word; a
+        few words are in two."""
+        count = min(STREAMS, max(1, len(words) // (8 * UNROLLED)))
+        length = -(-len(words) // count)
+        place = np.linspace(0, len(words) - length, count).astype(np.int64) + np.arange(length)[:, None]
+        end = self.vocabulary.look_up(np.array([END]))[0]
+        before, following = np.append(end, words[:-1])[place], words[place]
+        w, state = self.weights, np.zeros((count, WIDTH), np.float32)
+        for at in range(0, length, UNROLLED):
+            now = before[at : at + UNROLLED]
+            states, kept = forward(w["into"][now], state, w["state"])
+            state = states[-1]
+            gradients, to_states = self._output_gradients(states.reshape(-1, WIDTH), following[at : at + UNROLLED].ravel())
+            to_inputs, gradients["state"] = backward(to_states.reshape(states.shape), kept, w["state"])
+            order = np.argsort(now.ravel(), kind="stable")
+            own, first = np.unique(now.ravel()[order], return_index=True)
+            gradients["into"] = np.zeros_like(w["into"])
+            gradients["into"][own] = np.add.reduceat(to_inputs.reshape(-1, 3 * WIDTH)[order], first)
+            adam.update(gradients)
+
+    def _by_class(self, words: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Where the words of each class, but the last, are in sorted words."""
+        bounds = np.searchsorted(words, np.arange(CLASSES + 1) * CLASS_WORDS)
         for number in np.flatnonzero(np.diff(bounds)):
-            yield int(number), order[bounds[number] : bounds[number + 1]]
+            yield int(number), slice(bounds[number], bounds[number + 1])
+
+    def _sorted(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order by words, and in it the words and states, with a constant."""
+        order = np.argsort(words, kind="stable")
+        return order, words[order], np.append(states[order], np.ones((len(states), 1), np.float32), 1)
 
     def _output_gradients(self, states: np.ndarray, words: np.ndarray) -> tuple[dict, np.ndarray]:
-        w, rows = self.weights, np.arange(len(words))
-        states = np.append(states, np.ones((len(states), 1), np.float32), 1)
-        error = np.exp(_log_softmax(states @ w["classes"]))
-        error[rows, words // CLASS_WORDS] -= 1
-        error /= len(words)
-        gradients = {"classes": states.T @ error, "words": np.zeros_like(w["words"])}
-        to_states = error @ w["classes"].T
+        w, share = self.weights, np.float32(1 / len(words))
+        order, words, states = self._sorted(states, words)
+        error = np.exp(_log_softmax(w["classes"].T @ states.T))
+        error[words // CLASS_WORDS, np.arange(len(words))] -= 1
+        error *= share
+        gradients = {"classes": (error @ states).T, "words": np.zeros_like(w["words"])}
+        to_sorted = error.T @ w["classes"].T
         for number, own in self._by_class(words):
-            error = np.exp(_log_softmax(states[own] @ w["words"][:, number]))
-            error[np.arange(len(own)), words[own] % CLASS_WORDS] -= 1
-            error /= len(words)
-            gradients["words"][:, number] = states[own].T @ error
-            to_states[own] += error @ w["words"][:, number].T
-        return gradients, to_states[:, :-1]
+            inner = w["words"][:, number]
+            error = np.exp(_log_softmax(inner.T @ states[own].T))
+            error[words[own] % CLASS_WORDS, np.arange(error.shape[1])] -= 1
+            error *= share
+            gradients["words"][:, number] = (error @ states[own]).T
+            to_sorted[own] += error.T @ inner.T
+        to_states = np.empty((len(words), WIDTH), np.float32)
+        to_states[order] = to_sorted[:, :-1]
+        return gradients, to_states
 
     def _log10(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """log10 probability of each word, or of the last class."""
-        states = np.append(states, np.ones((len(states), 1), np.float32), 1)
-        found = _log_softmax(states @ self.weights["classes"])[np.arange(len(words)), words // CLASS_WORDS]
+        order, words, states = self._sorted(states, words)
+        logs = _log_softmax(self.weights["classes"].T @ states.T)[words // CLASS_WORDS, np.arange(len(words))]
         for number, own in self._by_class(words):
-            inner = _log_softmax(states[own] @ self.weights["words"][:, number])
-            found[own] += inner[np.arange(len(own)), words[own] % CLASS_WORDS]
+            inner = _log_softmax(self.weights["words"][:, number].T @ states[own].T)
+            logs[own] += inner[words[own] % CLASS_WORDS, np.arange(inner.shape[1])]
+        found = np.empty_like(logs)
+        found[order] = logs
         return found / np.log(10)
 
     def score(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -197,6 +231,50 @@ def _most_frequent(counts: DataFrame) -> pd.DataFrame:
     return counts.where(F.col("count") >= least).toPandas().sort_values(["count", "word"], ascending=[False, True])
 
 
+def _mean(parts: Iterator[tuple[int, bytes]]) -> tuple[int, np.ndarray | None]:
+    """Words learnt in all, and the mean of the weights by them."""
+    total, mean = 0, None
+    for words, weights in parts:
+        total += words
+        row = np.frombuffer(weights, np.float32).astype(np.float64)
+        mean = row if mean is None else mean + (row - mean) * (words / total)
+    return total, mean
+
+
+def train(training: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
+    """A network that has learnt from every word of the documents."""
+    model = LanguageModel(vocabulary)
+    parts = 1 << min(ROUNDS.bit_length() - 1, (vocabulary.total // FEW_WORDS).bit_length())
+    for number in range(ROUNDS if vocabulary.total else 0):
+        shared = training.sparkSession.sparkContext.broadcast(model)
+        rate = 0.01 * (1 - number / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            own, learnt = LanguageModel(shared.value.vocabulary), 0
+            own.unpack(shared.value.packed())
+            adam = Adam(own.weights, rate)
+            for batch in W.slices(batches, size=SLICE):
+                words = own.vocabulary.look_up(_tokens(W.texts_as_bytes(batch["text"]))[0])[0]
+                own.learn(words, adam)
+                learnt += len(words)
+            if learnt:
+                yield record_batch(LEARNT, [[learnt], [own.packed().tobytes()]])
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, mean = _mean((r["words"], r["weights"]) for batch in batches for r in batch.to_pylist())
+            if words:
+                yield record_batch(LEARNT, [[words], [mean.astype(np.float32).tobytes()]])
+
+        turn = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == number % parts).select("text")
+        learnt = turn.mapInArrow(learn, spark_schema(LEARNT))
+        merged = learnt.repartition(1 + math.isqrt(vocabulary.total // MERGED_WORDS)).mapInArrow(merge, spark_schema(LEARNT))
+        words, mean = _mean((r["words"], r["weights"]) for r in merged.toLocalIterator())
+        if words:
+            model.unpack(mean)
+        shared.unpersist()
+    return model
+
+
 def score_documents(docs: DataFrame, held_out: int = 1, folds: int = 5) -> DataFrame:
     """Log10 probabilities of every whole document, one row for each input row.
 
@@ -211,9 +289,7 @@ def score_documents(docs: DataFrame, held_out: int = 1, folds: int = 5) -> DataF
     top = _most_frequent(counts)
     vocabulary = Vocabulary(top["word"].to_numpy(np.int64).astype(np.uint64), top["count"].to_numpy(np.int64), total, distinct)
 
-    chosen = training.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).select("text")
-    tokens = _tokens([(r["text"] or "").encode() for r in chosen.collect()])[0]
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(vocabulary, tokens[:TRAINING_WORDS]))
+    shared = docs.sparkSession.sparkContext.broadcast(train(training, vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
