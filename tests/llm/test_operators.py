@@ -89,6 +89,18 @@ def test_licence_phrases_and_notices(docs, empty, rows):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_every_place_of_a_notice():
+    scanner = license_scan.LicenseScanner({}, license_scan.NOTICES, 4, 0.7)
+    notice = license_scan.NOTICES["mit"][2]
+    size, damaged = len(WORD.findall(notice)), notice.replace("person", "body")
+    for between in ("", " code" * 3, " code" * 500):
+        text = between.join(f" {n} " for n in (notice, damaged, notice))
+        step = size + len(between.split())
+        spans = scanner.scan(text.encode())[-1]
+        assert [(s["label"], s["start"], s["end"]) for s in spans] == [("mit", i * step, i * step + size) for i in range(3)]
+    assert len(scanner.scan(f"{notice} ".encode() * 5_000)[-1]) == 5_000
+
+
 def test_benchmark_leaks(spark, docs, empty, rows, monkeypatch):
     _, passage = make_texts()
     items = [(1, passage), (1, passage), (2, "ha " * 12), (3, "two spaces"), (4, ""), (5, None), (None, "ha")]

@@ -9,6 +9,7 @@ notice; a notice that is mostly covered gives its label.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -139,18 +140,35 @@ class NoticeAutomaton:
             yield state, length, at
 
 
-def _chain(runs: list[tuple[int, int, int]], gap: int) -> tuple[int, int, int]:
-    """The best chain of (start in text, start in notice, length): both starts
-    rise and the text has at most ``gap`` words between links. Returns words
-    covered, first and last text position."""
-    best: list[tuple[int, int, int]] = []
-    for k, (text_at, notice_at, length) in enumerate(runs):
-        mine = (length, text_at, text_at + length)
-        for (t, n, m), (covered, first, _) in zip(runs[max(0, k - 50) : k], best[max(0, k - 50) : k]):
-            if t + m <= text_at <= t + m + gap and n + m <= notice_at and covered + length > mine[0]:
-                mine = (covered + length, first, text_at + length)
-        best.append(mine)
-    return max(best)
+def _chains(
+    runs: list[tuple[int, int, int]], gap: int, size: int, coverage: float
+) -> list[tuple[int, int, int]]:
+    """All chains of (start in text, start in notice, length) that cover the
+    share ``coverage`` of a notice of ``size`` words: both starts rise and the
+    text has at most ``gap`` words between links. Returns first and last text
+    position and words covered; of overlapping chains the fullest counts."""
+    taken: list[tuple[int, int, int]] = []
+
+    def free(first: int, last: int) -> bool:
+        at = bisect_left(taken, (first,))
+        return (at == len(taken) or taken[at][0] >= last) and (at == 0 or taken[at - 1][1] <= first)
+
+    while True:
+        best: list[tuple[int, int, int]] = []
+        for k, (text_at, notice_at, length) in enumerate(runs):
+            mine = (length, text_at, text_at + length)
+            for (t, n, m), (covered, first, _) in zip(runs[max(0, k - 50) : k], best[max(0, k - 50) : k]):
+                if t + m <= text_at <= t + m + gap and n + m <= notice_at and covered + length > mine[0]:
+                    mine = (covered + length, first, text_at + length)
+            best.append(mine)
+        found = len(taken)
+        for covered, first, last in sorted((c for c in best if c[0] / size >= coverage), reverse=True):
+            if free(first, last):
+                insort(taken, (first, last, covered))
+        if len(taken) == found:
+            return taken
+        # A chain may have been hidden by a fuller one that began in a taken one.
+        runs = [r for r in runs if free(r[0], r[0] + r[2])]
 
 
 class LicenseScanner:
@@ -203,10 +221,10 @@ class LicenseScanner:
 
         spans = []
         for number, found in runs.items():
-            covered, first, last = _chain(found, gap=5)
-            share = covered / len(self.automaton.sequences[number])
-            if share >= self.coverage:
-                spans.append({"label": self.labels[number], "start": first, "end": last, "coverage": min(1.0, share)})
+            size = len(self.automaton.sequences[number])
+            for first, last, covered in _chains(found, 5, size, self.coverage):
+                share = min(1.0, covered / size)
+                spans.append({"label": self.labels[number], "start": first, "end": last, "coverage": share})
         base_labels = {self.labels[number] for _, number in base}
         return (
             len(words),
@@ -232,7 +250,7 @@ def scan_licenses(
     ``n_base`` counts the places of ``phrases``, ``first_word`` and
     ``last_word`` are their smallest and largest start (null without any),
     ``labels`` also has the notices of which runs of at least ``least_run``
-    words cover the share ``coverage``; ``spans`` says where. A null or empty
+    words cover the share ``coverage``; ``spans`` has every such place. A null or empty
     text has no words, no labels and score 0; a null ``doc_id`` stays null.
     """
     scanner = LicenseScanner(phrases, notices, least_run, coverage)
