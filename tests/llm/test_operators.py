@@ -190,6 +190,14 @@ def test_fixed_patterns(docs, empty, rows):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_short_announced_numbers(spark):
+    """The numbers are made up; file names are ordinary words to compare with."""
+    rest = [f" and {i} apples in {1990 + i % 30}, file{i} v{i}" for i in range(200)]
+    texts = [(i, f"my pin: {1000 + i}{r}") for i, r in enumerate(rest)]
+    masked = pii.mask_personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in masked} == {i: f"my pin: <identifier>{r}" for i, r in enumerate(rest)}
+
+
 def test_long_runs_are_linear():
     assert pii.pattern_spans("a" * 300_000 + "1" * 300_000) == []
 

@@ -102,7 +102,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int, int, int]]:
     """(start, end, votes, features) of every word with a digit that no fixed
-    pattern covers. Votes are base 3: 0 none, 1 against, 2 for."""
+    pattern covers; one under 6 characters only after an announcing word. Votes
+    are base 3: 0 none, 1 against, 2 for."""
     covered = sorted((start, end) for _, start, end in known)
     done = next_span = 0
     for match in _DIGIT.finditer(text):
@@ -110,10 +111,12 @@ def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int, int, in
         end = done = match.end()
         while next_span < len(covered) and covered[next_span][1] <= start:
             next_span += 1
-        if end - start < 6 or next_span < len(covered) and covered[next_span][0] < end:
+        if next_span < len(covered) and covered[next_span][0] < end:
             continue
         word = text[start:end]
         before = re.findall(r"\w+", text[max(0, start - 24) : start].lower())[-2:]
+        if len(word) < 6 and ANNOUNCING.isdisjoint(before):
+            continue
         letters = sum(c.isalpha() for c in word)
         digits = len(word) - letters - word.count("-") - word.count("_")
         announced = not ANNOUNCING.isdisjoint(before)
