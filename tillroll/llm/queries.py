@@ -1,8 +1,8 @@
 """The operators as queries: functions of (spark, folder of input tables).
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality, toxic) and ``benchmark`` (item_id, text) as
-Parquet. Tokenizer files are taken from the folder that TOKENIZER_DIR names.
+``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding) as Parquet. Tokenizer files are taken from the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    collocations,
     decontamination,
     fingerprints,
     license_scan,
@@ -21,7 +22,9 @@ from tillroll.llm import (
     packing,
     pii,
     repeated_text,
+    sharding,
     toxicity,
+    whitening,
 )
 from tillroll.llm.tables import read_table
 from tillroll.llm.token_counts import count_tokens
@@ -81,3 +84,27 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What goes from each document if no 50 bytes of an earlier one stay."""
     return repeated_text.remove_repeats(read_table(spark, folder, "documents"), length=50).drop("kept")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """24 shards with near equal numbers of bytes; ``slot`` is the place in one."""
+    placed = sharding.shard_documents(read_table(spark, folder, "documents"), shards=24)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    return collocations.mine_collocations(read_table(spark, folder, "documents"), least=100, top=2_000)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=16)
