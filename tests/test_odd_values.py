@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import line_revenue, parse_sale_time, share_of
 from tillroll.functions.csvline import csv_fields
-from tillroll.sources.api import scan_json_envelope
+from tillroll.sources.api import api_fetch_health, scan_json_envelope
 
 
 def test_long_quoted_field_is_split(spark):
@@ -40,3 +40,23 @@ def test_json_value_of_another_kind_is_null(spark):
     first, second = scan_json_envelope(pages).orderBy("element_index").select(columns).collect()
     assert [str(v) for v in first] == ["A1", "None", "None", "3", "12.35", "True"]
     assert list(second) == [None] * 6
+
+
+def test_elements_and_bodies_of_other_kinds(spark):
+    """Made-up pages: an element that is no sale costs the others nothing, and text
+    after the page makes it invalid."""
+    bodies = [
+        '{"data": [{"transaction_id": "A1", "quantity": 3.0}, 5, {"quantity": 2.5}], "count": 3}',
+        '{"data": [{"transaction_id": "A2"}]} and more',
+        '{"data": [{"transaction_id": "A3"}]} {"data": []}',
+        '{"data": {}}',
+        '[{"data": []}]',
+        '{"data": [], "count": "0"}',
+    ]
+    rows = [(i, str(i), None, 200, b) for i, b in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "response_id long, endpoint string, requested_at timestamp_ntz, http_status int, body string")
+    sales = scan_json_envelope(pages).orderBy("response_id", "element_index")
+    assert [tuple(r) for r in sales.select("response_id", "element_index", "transaction_id", "quantity").collect()] == [
+        (0, 0, "A1", 3), (0, 1, None, None), (0, 2, None, 3)]
+    health = {r.endpoint: (r.bad_bodies, r.count_mismatch, r.ok) for r in api_fetch_health(pages).collect()}
+    assert health == {"0": (0, 0, True), "5": (0, 1, True), **{i: (1, 0, False) for i in "1234"}}

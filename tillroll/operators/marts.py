@@ -121,7 +121,6 @@ BI_FACT_COLUMNS = [
     "quantity",
     "unit_price",
     "discount_pct",
-    "net_unit_price",
     "revenue",
     "total_cost",
     "gross_profit",
@@ -206,7 +205,7 @@ LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
 
 BI_FACT_EXTRACT_SQL = FACT_CTES + """
 SELECT transaction_id, transaction_timestamp, sale_date, store_id, customer_id, product_id, quantity, unit_price,
-  discount_pct, net_unit_price, calculated_total AS revenue, total_cost, gross_profit, payment_method, sales_channel
+  discount_pct, calculated_total AS revenue, total_cost, gross_profit, payment_method, sales_channel
 FROM fact
 """
 

@@ -113,13 +113,6 @@ DIM_STORES = struct(
 
 # One element of the API envelope's data array.
 API_SALE = struct(SALE_FIELDS + [("api_ingestion_flag", T.BooleanType())])
-API_ENVELOPE = T.StructType(
-    [
-        T.StructField("status", T.StringType(), True),
-        T.StructField("count", T.LongType(), True),
-        T.StructField("data", T.ArrayType(API_SALE, True), True),
-    ]
-)
 
 # Sale lines of any source after stacking, before deduplication.
 SOURCED_SALES = struct(

@@ -3,9 +3,9 @@
 A fetch returns a JSON envelope ``{status, count, data: [sale, ...]}``. The
 fetch log (one row per attempt with endpoint, time, HTTP status and body) is
 the landed, unchanged record of every page; everything else is derived from
-it with ``from_json`` against a declared schema, so a body that is not JSON,
-lacks a ``data`` array, or carries a field of the wrong kind yields no row or
-a NULL field instead of failing the job.
+it by parsing the whole body once, so a body that is not JSON, lacks a ``data``
+array, or carries a field of the wrong kind yields no row or a NULL field
+instead of failing the job.
 """
 
 from __future__ import annotations
@@ -16,21 +16,44 @@ from pyspark.sql import types as T
 
 from tillroll import schemas as S
 
-#: The envelope with every field of a sale as it stands in the JSON.
-_RAW_ENVELOPE = "data array<struct<" + ", ".join(f"{f.name} variant" for f in S.API_SALE.fields) + ">>"
+#: A page's sales with every field as it stands in the JSON, and its elements of
+#: whatever kind.
+_SALE = "struct<" + ", ".join(f"{f.name}: variant" for f in S.API_SALE.fields) + ">"
+_SALES, _ELEMENTS = f"data array<{_SALE}>", "data array<variant>, count variant"
+
 #: The kinds of JSON value that a column takes.
-_KINDS = {"string": "STRING", "boolean": "BOOLEAN", "int": "BIGINT", "decimal": "(BIGINT|DECIMAL|DOUBLE).*"}
+_NUMBER = "(BIGINT|DECIMAL|DOUBLE|FLOAT).*"
+_KINDS = {"string": "STRING", "boolean": "BOOLEAN", "int": _NUMBER, "decimal": _NUMBER}
 
 
 def _typed(field: T.StructField) -> Column:
-    """A sale's field in its column's type; NULL if its JSON kind is another."""
+    """A sale's field in its column's type, numbers rounded half up; NULL if its
+    JSON kind is another."""
     value, sql_type = F.col(f"_sale.{field.name}"), field.dataType.simpleString()
     fits = F.schema_of_variant(value).rlike(f"^{_KINDS[sql_type.split('(')[0]]}$")
-    return F.when(fits, F.try_variant_get(value, "$", sql_type)).alias(field.name)
-
-
-def _parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("_env", F.from_json("body", _RAW_ENVELOPE))
+    if sql_type == "int":
+        typed = F.round(F.try_variant_get(value, "$", "decimal(38,10)")).try_cast("int")
+    else:
+        typed = F.try_variant_get(value, "$", sql_type)
+    return F.when(fits, typed).alias(field.name)
+
+
+def _valid() -> Column:
+    """Whether the body as a whole is JSON, without anything after it."""
+    # In brackets, text after the first value is an error or a second element.
+    inside = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    return F.coalesce(F.array_size(F.try_variant_get(inside, "$", "array<variant>")) == 1, F.lit(False))
+
+
+def _sales() -> Column:
+    """The sales of a page. An element that is no object, which would leave the
+    page without any, is a sale without values."""
+    fields = [f.name for f in S.API_SALE.fields]
+    elements = F.transform(
+        F.from_json("body", _ELEMENTS)["data"],
+        lambda e: F.struct(*[F.try_variant_get(e, f"$.{name}", "variant").alias(name) for name in fields]),
+    )
+    return F.coalesce(F.from_json("body", _SALES)["data"], elements)
 
 
 def _unnest(responses: DataFrame, *keep: str) -> DataFrame:
@@ -39,8 +62,8 @@ def _unnest(responses: DataFrame, *keep: str) -> DataFrame:
     # parsed array, which it would push below the parse and so parse every
     # body again; empty and missing arrays are dropped by the index test.
     return (
-        _parsed(responses)
-        .select(*keep, F.posexplode_outer("_env.data").alias("element_index", "_sale"))
+        responses.where(_valid())
+        .select(*keep, F.posexplode_outer(_sales()).alias("element_index", "_sale"))
         .where(F.col("element_index").isNotNull())
         .select(*[_typed(f) for f in S.API_SALE.fields], *keep, "element_index")
     )
@@ -91,20 +114,19 @@ def payload_sales(payloads: DataFrame) -> DataFrame:
 def api_fetch_health(fetch_log: DataFrame) -> DataFrame:
     """Per endpoint: attempts, failures, timeouts, unusable bodies, count
     mismatches and whether a usable page was finally fetched."""
-    env = F.col("_env")
-    status = F.col("http_status")
-    usable = (status == 200) & env["data"].isNotNull()
+    status, size, stated = F.col("http_status"), F.col("_size"), F.col("_page.count")
+    count = F.when(F.schema_of_variant(stated).rlike(f"^{_NUMBER}$"), F.try_variant_get(stated, "$", "decimal(38,10)"))
+    usable = (status == 200) & size.isNotNull()
     return (
-        fetch_log.select("endpoint", "http_status", "requested_at", F.from_json("body", S.API_ENVELOPE).alias("_env"))
+        fetch_log.select("endpoint", "http_status", "requested_at", F.when(_valid(), F.from_json("body", _ELEMENTS)).alias("_page"))
+        .select("endpoint", "http_status", "requested_at", F.array_size("_page.data").alias("_size"), count.alias("_count"))
         .groupBy("endpoint")
         .agg(
             F.count(F.lit(1)).alias("attempts"),
             F.count_if(status.isNotNull() & (status != 200)).alias("failures"),
             F.count_if(status.isNull()).alias("timeouts"),
-            F.count_if((status == 200) & env["data"].isNull()).alias("bad_bodies"),
-            F.count_if(usable & ~F.coalesce(env["count"] == F.size(env["data"]), F.lit(False))).alias(
-                "count_mismatch"
-            ),
+            F.count_if((status == 200) & size.isNull()).alias("bad_bodies"),
+            F.count_if(usable & ~F.coalesce(F.col("_count") == size, F.lit(False))).alias("count_mismatch"),
             F.coalesce(F.bool_or(usable), F.lit(False)).alias("ok"),
             F.max("requested_at").alias("last_requested_at"),
         )
