@@ -168,8 +168,7 @@ def test_packing(docs, empty, rows):
 
 
 def test_packing_merges_groups(docs, monkeypatch):
-    monkeypatch.setattr(packing, "GROUP_PIECES", 7)
-    monkeypatch.setattr(packing, "MERGED_GROUPS", 3)
+    monkeypatch.setattr(packing, "GROUP_ITEMS", 7)
     got = packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), 1024).collect()
     total = sum(r.length for r in got)
     assert len({r.sequence_id for r in got}) <= math.ceil(total / 1024) * 1.2

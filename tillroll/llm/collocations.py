@@ -23,11 +23,14 @@ from tillroll.llm.tables import record_batch, saved, spark_schema
 #: Words that a phrase has at most.
 LONGEST = 5
 #: Fingerprints counted together in a task before they are handed on.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 #: Bits of the filter of frequent fingerprints, 8 MB whatever their number. Where
 #: it is full, more passes it; counts decide in the end.
 FILTER_BITS = 1 << 26
 
+#: Copies of a language's row, so that its phrases meet it in several tasks.
+COPIES = 32
+
 #: What parts a text into pieces becomes a full stop, blanks become spaces.
 _PARTED = bytes(b + 32 if 65 <= b <= 90 else 46 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 
@@ -66,23 +69,14 @@ class Runs:
 
     def equal(self, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         """Whether the runs from word a and from word b on read the same."""
-        eight = np.ndarray(len(self.text) - 7, "<u8", self.text, strides=(1,))
-        from_a, from_b, left = self.start[a], self.start[b], self.end[a + size - 1] - self.start[a]
-        same = (left == self.end[b + size - 1] - from_b) & (self.seed[a] == self.seed[b])
-        open_ = np.flatnonzero(same)
-        done = 0
-        while len(open_):
-            rest = np.minimum(left[open_] - done, 8).astype(np.uint64)
-            differ = eight[from_a[open_] + done] ^ eight[from_b[open_] + done]
-            fits = differ << (np.uint64(64) - np.uint64(8) * rest) == 0
-            same[open_[~fits]] = False
-            done += 8
-            open_ = open_[fits & (left[open_] > done)]
+        from_a, from_b, length = self.start[a], self.start[b], self.end[a + size - 1] - self.start[a]
+        same = (length == self.end[b + size - 1] - from_b) & (self.seed[a] == self.seed[b])
+        same[same] = W.same_text(self.text, from_a[same], from_b[same], length[same])
         return same
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Runs]]:
-    for batch in W.slices(batches):
+    for batch in W.slices(batches, size=1 << 20):
         yield batch, Runs(W.texts_as_bytes(batch["text"]), batch["lang"].to_pylist())
 
 
@@ -191,7 +185,7 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2_000, longe
     words, a null language is "und"; repeated rows count each time."""
     phrases = saved(frequent_phrases(docs, least, longest), "phrases")
     said = phrases.where("phrase <> ''").withColumn("size", F.size(F.split("phrase", " ")))
-    whole = phrases.where("phrase = ''").select("lang", F.col("a").alias("n"))
+    whole = phrases.where("phrase = ''").select("lang", F.col("a").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"))
     candidates = said.where("size > 1")
 
     inside = (
@@ -210,7 +204,8 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2_000, longe
         .withColumn("rest", F.expr("substring_index(phrase, ' ', k - size)"))
         .join(parts.select("lang", F.col("part").alias("first"), F.col("said").alias("l")), ["lang", "first"])
         .join(parts.select("lang", F.col("part").alias("rest"), F.col("said").alias("r")), ["lang", "rest"])
-        .join(whole, "lang")
+        .withColumn("copy", F.pmod(F.xxhash64("phrase"), F.lit(COPIES)).cast("int"))
+        .join(whole, ["lang", "copy"])
         .withColumns({f"{c}17": _exact(c) for c in "anlr"})
         .select("lang", "phrase", "a", "n", "doc_id", F.struct(score, "k", "l", "r").alias("cut"))
         .groupBy("lang", "phrase", "a", "n", "doc_id")

@@ -2,7 +2,8 @@
 
 Documents longer than a sequence are cut. Groups of pieces are packed best fit,
 longest first; nearly full sequences are final, the others become the items of
-the next round, in which groups merge, until one group is left.
+the next round, in fewer and newly mixed groups, until one group is left or
+hardly anything fits together any more.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import words as W
 from tillroll.llm.tables import id_and_text, parts_of, record_batch, saved, spark_schema
-from tillroll.llm.tokenizing import encoder, read_tokenizer
+from tillroll.llm.tokenizing import id_encoder, read_tokenizer
 
-#: Pieces packed together in the first round, and groups merged in later ones.
-GROUP_PIECES, MERGED_GROUPS = 20_000, 16
+#: Items packed together.
+GROUP_ITEMS = 20_000
 #: A sequence with at most this share free is final.
 NEARLY_FULL = 0.005
-#: Sequences that a group hands on, the emptiest first; the rest are final.
-HANDED_ON = 1_000
+#: Rounds end when one joins less than this share of its items.
+WORTHWHILE = 0.01
 
 PIECES = pa.schema(
     {
@@ -40,18 +41,14 @@ MEMBER = "struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long,off
 BINS = f"round int, grp long, number long, final boolean, used long, members array<{MEMBER}>"
 
 
-def _id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
 def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 1) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document, ended by ``end_id``.
     A null or empty text is the end id alone."""
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    end = _id_bytes([end_id])
+    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(shared.value, _id_bytes, b"".join)
+        ids_of = id_encoder(shared.value)
         for batch in W.slices(batches):
             rows = []
             texts = [t or "" for t in batch["text"].to_pylist()]
@@ -98,23 +95,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     of its ids. Rows with a null or repeated ``doc_id`` are packed like others.
     """
     pieces = saved(cut_documents(docs, tokenizer_path, capacity, end_id), "pieces")
-    groups = parts_of(pieces.count(), GROUP_PIECES)
     member = F.struct(*PIECES.names, F.lit(0).cast("long").alias("offset"))
-    items = pieces.select(
-        F.lit(0).alias("round"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(groups)).alias("grp"),
-        F.col("length").alias("used"),
-        F.array(member).alias("members"),
-    )
-    done, number = [], 0
-    while True:
-        last = groups == 1
-        bins = saved(items.groupBy("grp").applyInPandas(_packer(number, capacity, last), BINS), "bins")
-        done.append(bins.where("final"))
-        if last:
-            break
-        number, groups = number + 1, parts_of(groups, MERGED_GROUPS)
-        items = bins.where("not final").select("round", F.expr(f"grp div {MERGED_GROUPS}").alias("grp"), "used", "members")
+    items = pieces.select(F.col("length").alias("used"), F.array(member).alias("members"))
+    done, count, last = [], pieces.count(), False
+    while not last:
+        groups = parts_of(count, GROUP_ITEMS)
+        grouped = items.withColumn("grp", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+        bins = saved(grouped.groupBy("grp").applyInPandas(_packer(len(done), capacity), BINS), "bins")
+        packed, open_ = bins.agg(F.count("*"), F.count_if(~F.col("final"))).first()
+        last = groups == 1 or packed > (1 - WORTHWHILE) * count
+        done.append(bins if last else bins.where("final"))
+        items, count = bins.where("not final").select("used", "members"), open_
     final = done[0]
     for more in done[1:]:
         final = final.unionAll(more)
@@ -125,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     )
 
 
-def _packer(number: int, capacity: int, last: bool):
+def _packer(number: int, capacity: int):
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         used, members = group["used"].tolist(), group["members"].tolist()
         rows = []
@@ -134,11 +125,8 @@ def _packer(number: int, capacity: int, last: bool):
             for item in items:
                 together += [{**m, "offset": m["offset"] + at} for m in members[item]]
                 at += used[item]
-            rows.append((number, group["grp"].iloc[0], False, at, together))
-        rows.sort(key=lambda r: r[3])
-        out = pd.DataFrame(rows, columns=["round", "grp", "final", "used", "members"])
-        nearly = out["used"] >= capacity * (1 - NEARLY_FULL)
-        out["final"] = last | nearly | (np.arange(len(out)) >= HANDED_ON)
-        return out.assign(number=np.arange(len(out)))[["round", "grp", "number", "final", "used", "members"]]
+            final = at >= capacity * (1 - NEARLY_FULL)
+            rows.append((number, group["grp"].iloc[0], len(rows), final, at, together))
+        return pd.DataFrame(rows, columns=["round", "grp", "number", "final", "used", "members"])
 
     return pack

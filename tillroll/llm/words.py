@@ -93,6 +93,14 @@ def word_hashes(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarra
     return hashes, np.searchsorted(starts, text_at)
 
 
+def span_hashes(text: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes from each start to its end."""
+    data = np.frombuffer(text, np.uint8)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODE[data] * powers(STEP, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * powers(STEP_INVERSE, len(data))[start])
+
+
 def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words of one text; of a shorter text, the
     hash of the whole sequence; of no words, nothing."""
@@ -105,3 +113,17 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         out = mix(out) + hashes[i : i + last]
     return mix(out + np.uint64(n))
 
+
+def same_text(text: bytes, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Whether the ``length`` bytes from a and from b on are equal, for many
+    places at once. Eight bytes must follow the last place."""
+    eight = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    same = np.ones(len(a), bool)
+    open_, done = np.flatnonzero(length > 0), 0
+    while len(open_):
+        unread = np.uint64(64) - np.uint64(8) * np.minimum(length[open_] - done, 8).astype(np.uint64)
+        fits = (eight[a[open_] + done] ^ eight[b[open_] + done]) << unread == 0
+        same[open_[~fits]] = False
+        done += 8
+        open_ = open_[fits & (length[open_] > done)]
+    return same
