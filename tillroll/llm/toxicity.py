@@ -8,6 +8,7 @@ gives the window a score; a document scores as its most toxic windows do.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,7 @@ FEATURES = 4
 UPDATES, BATCH = 400, 128
 
 RESULT = pa.schema({"doc_id": pa.int64(), "score": pa.float64(), "n_windows": pa.int64()})
+FITTED = pa.schema({"model": pa.binary()})
 
 
 class Words:
@@ -146,10 +148,14 @@ class Network:
 
 
 class ToxicityModel:
-    """Evidence and network, fitted to labelled texts."""
+    """Evidence and network, fitted to labelled texts. Texts of one label, or
+    none, teach nothing: then every text scores 0."""
 
     def __init__(self, texts: list[bytes], toxic: np.ndarray):
         toxic = toxic.astype(np.float32)
+        self.network = None
+        if len(np.unique(toxic)) < 2:
+            return
         # Evidence for a text's own training comes from the other half, as it
         # will for texts that the model has not seen.
         half = np.arange(len(texts)) % 2
@@ -172,7 +178,7 @@ class ToxicityModel:
         their worst window and another."""
         random, adam = np.random.default_rng(11), Adam(self.network.weights, 0.01)
         seeming = np.sort(inputs[:, :, 0] + inputs[:, :, 1], 1)[:, -3:].sum(1)
-        epochs = max(2, UPDATES * BATCH // (2 * len(toxic) + 1))
+        epochs = max(2, UPDATES // -(-2 * len(toxic) // BATCH))
         for epoch in range(epochs):
             worst = _worst(seeming, text)
             clean = np.flatnonzero(toxic[text] == 0)
@@ -191,8 +197,10 @@ class ToxicityModel:
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Score from 0 to 1 and number of windows of each text."""
         words = Words(texts)
-        features = self.evidence.features(words)
         windows, text = _windows(words)
+        if self.network is None:
+            return np.zeros(len(texts)), np.bincount(text)
+        features = self.evidence.features(words)
         logits = np.concatenate(
             [self._logits(features[windows[a : a + 1024]]) for a in range(0, len(windows), 1024)]
         )
@@ -221,9 +229,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, held_out: int = 0, sample:
         for label in (0, 1)
     ]
     chosen = F.broadcast(halves[0].unionAll(halves[1]))  # at most ``sample`` rows of two numbers
-    rows = id_and_text(docs).where("text is not null").join(chosen, "doc_id").collect()
-    rows.sort(key=lambda r: (r["toxic"], r["doc_id"], r["text"]))
-    return ToxicityModel([r["text"].encode() for r in rows], np.array([r["toxic"] for r in rows], np.float32))
+    taught = id_and_text(docs).where("text is not null").join(chosen, "doc_id").select("toxic", "doc_id", "text")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(r for b in batches for r in zip(b["toxic"].to_pylist(), b["doc_id"].to_pylist(), b["text"].to_pylist()))
+        model = ToxicityModel([text.encode() for _, _, text in rows], np.array([toxic for toxic, *_ in rows]))
+        yield record_batch(FITTED, [[pickle.dumps(model)]])
+
+    # One task learns from the sample; only the model comes to the driver.
+    fitted = taught.repartition(1).mapInArrow(fit, spark_schema(FITTED)).first()
+    return pickle.loads(fitted["model"]) if fitted else ToxicityModel([], np.array([]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
