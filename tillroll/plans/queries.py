@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
-from tillroll.operators import analytics, conform, marts, measures, quality, reports
+from tillroll.operators import analytics, conform, customers, marts, measures, planning, quality, reports
 from tillroll.operators import fact as fact_ops
 from tillroll.plans import nightly, publish
 from tillroll.plans.workspace import new_run_folder
@@ -415,3 +415,19 @@ def approx_distinct_customers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     return analytics.approx_order_value_quantiles(_fact(spark, input_dir)[1])
+
+
+def products_bought_together(spark: SparkSession, input_dir: str) -> DataFrame:
+    return customers.products_bought_together(_fact(spark, input_dir)[1])
+
+
+def customer_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(_fact(spark, input_dir)[1])
+
+
+def demand_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    return planning.demand_forecast(_fact(spark, input_dir)[1])
+
+
+def store_sales_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    return planning.store_sales_gaps(union_sales_sources(spark, input_dir))
