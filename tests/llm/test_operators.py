@@ -312,3 +312,13 @@ def test_toxicity_of_unseen_documents(spark, empty):
     assert sum(right) >= 0.95 * len(right)
     assert toxicity.drop_toxic(docs.where("doc_id >= 300"), model).count() == 2
     assert toxicity.score_toxicity(empty, model).count() == 0
+
+
+def test_longest_match_stays_within_one_item(spark):
+    """A shorter item inside a match does not cut it, and neighbours do not join."""
+    long = [f"l{i}" for i in range(20)]
+    items = [("a", " ".join(long)), ("b", " ".join(long[4:8])), ("c", " ".join(f"c{i}" for i in range(10))), ("d", " ".join(f"d{i}" for i in range(10)))]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    texts = [(1, " ".join(["x", *long, "y"])), (2, " ".join(f"{k}{i}" for k in "cd" for i in range(10))), (3, "nothing")]
+    got = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark)
+    assert {r.doc_id: (r.longest_match, r.longest_at) for r in got.collect()} == {1: (20, 1), 2: (10, 0), 3: (0, None)}

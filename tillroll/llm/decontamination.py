@@ -122,17 +122,21 @@ def search_shard(texts: list[bytes], block: BenchmarkBlock) -> Iterator[tuple[np
 
 
 def _longest(found: list[tuple[int, int, np.ndarray]], text_at: int, block: BenchmarkBlock) -> tuple:
-    """Matches that start one word apart in both the text and the item are one
-    longer match."""
-    best, running, before = (0, None, None), {}, None
+    """Matches of one item that start one word apart in both the text and the item
+    are one longer match."""
+    best, before = (0, None, None), None
+    earlier: dict[int, int] = {}
+    running: dict[int, int] = {}
     for start, size, places in found:
-        earlier = running if start - 1 == before else {}
-        running = {int(p): earlier.get(int(p) - 1, 0) + 1 for p in places}
-        before = start
-        place = max(running, key=running.__getitem__)
-        length = running[place] - 1 + size
-        if length > best[0]:
-            best = (length, start + size - length - text_at, str(block.item_ids[block.item[place]]))
+        if start != before:
+            earlier = running if start - 1 == before else {}
+            running, before = {}, start
+        for place in places.tolist():
+            continues = place - 1 in earlier and block.item[place - 1] == block.item[place]
+            running[place] = earlier[place - 1] + 1 if continues else 1
+            length = running[place] - 1 + size
+            if length > best[0]:
+                best = (length, start + size - length - text_at, str(block.item_ids[block.item[place]]))
     return best
 
 
