@@ -5,20 +5,23 @@ Raw inputs land as Parquet files in three folders (``batch_sales``,
 reads all three, and each micro-batch is merged into the fact by
 ``FactMerger.merge``:
 
-1. The batch's raw upload lines and its other sale lines are recorded in a
-   folder named by the batch id (a replayed batch rewrites the same folder).
-2. Uploads are conformed from all their lines so far, since a file may arrive
-   over several batches and a newer version replaces it as a whole.
-3. The touched transaction ids are those of the batch's lines and those that
-   the files it touched gave before or give now. Their fact rows are recomputed
-   with the same dedup, validity, time parsing and pricing as the nightly build.
-4. The months that held or now hold a touched id are written anew, with their
+1. Uploads are conformed from all lines of the files that the batch has lines of,
+   since a file may arrive over several batches and a newer version replaces it
+   as a whole.
+2. The touched transaction ids are those of the batch's lines and those that the
+   files it touched gave before. Sale lines are kept in buckets of the id
+   (``line_store``), and only the buckets of touched ids are read. Their fact rows
+   are recomputed with the same dedup, validity, time parsing and pricing as the
+   nightly build.
+3. The months that held or now hold a touched id are written anew, with their
    summaries, under the batch's id. Last comes the list of these months. Readers
    take each month from the newest batch that lists it.
 
 Nothing that readers see changes before the list is written, and a batch only
 builds on earlier ones. So a stop at any point is recovered by restarting the
 query from its checkpoint, and applying a batch twice gives the same fact.
+``FactMerger.merged_inputs`` tells which files each batch merged, and which batches
+were merged again after a stop.
 """
 
 from __future__ import annotations
@@ -28,15 +31,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas as S
-from tillroll.operators.conform import dedup_transactions, filter_valid_sales, stacked_sales, timed_sales
+from tillroll.operators.conform import dedup_transactions, filter_valid_sales, timed_sales
 from tillroll.operators.fact import fact_from_timed
 from tillroll.operators.fact_sql import FACT_CTES
 from tillroll.operators.marts import category_performance, daily_sales
 from tillroll.sinks.files import read_fact_parquet
-from tillroll.sources.tables import SalesInputs
+from tillroll.sources.api import api_sale_lines
+from tillroll.sources.batch import batch_sale_lines
+from tillroll.sources.uploads import upload_sale_lines
+from tillroll.streaming.line_store import BUCKETS, LineStore
 
 RAW = {"batch_sales": S.BATCH_SALES, "api_responses": S.API_RESPONSES, "upload_lines": S.UPLOAD_LINES}
 MONTH = ["year", "month"]
+#: What a landed row came from: the name of its source and the column that names the file.
+INPUT_FILES = {
+    "batch_sales": ("batch", "source_file"),
+    "api_responses": ("api", "response_id"),
+    "upload_lines": ("upload", "file_name"),
+}
+#: Folders that raw upload lines are dealt into by file name. Stored lines depend on it.
+FILE_BUCKETS = 16
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -85,13 +99,16 @@ MAINTAINED = {
 class FactMerger:
     """Merges batches of raw inputs into a fact kept under ``location``."""
 
-    def __init__(self, spark: SparkSession, dim_products: DataFrame, location: str):
+    def __init__(self, spark: SparkSession, dim_products: DataFrame, location: str, buckets: int = BUCKETS):
         self.spark = spark
         self.products = dim_products
         self.location = location.rstrip("/")
         self.months_path = f"{self.location}/_months"
-        self.lines_path = f"{self.location}/_sale_lines"
         self.uploads_path = f"{self.location}/_upload_lines"
+        self.files_path = f"{self.location}/_upload_files"
+        self.inputs_path = f"{self.location}/_inputs"
+        self.lines = LineStore(spark, f"{self.location}/_sale_lines", buckets)
+        self.run: int | None = None
 
     # Reading the maintained tables.
 
@@ -129,49 +146,112 @@ class FactMerger:
 
     # Merging one batch.
 
-    def _stacked(self, **tables: DataFrame) -> DataFrame:
-        """Stacked sale lines of some raw tables, the others being empty."""
-        raw = {name: tables.get(name, self.spark.createDataFrame([], schema)) for name, schema in RAW.items()}
-        return stacked_sales(SalesInputs(**raw, dim_products=self.products, dim_customers=None, dim_stores=None))
+    def _conformed_uploads(self, own: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Sale lines of the upload files that a batch has lines of, and the ids
+        that these files gave before."""
+        bucket = F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
+        path = f"{self.uploads_path}/batch_id={batch_id}"
+        own.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        files = self._staged(own.select("file_name").distinct(), batch_id, "files")
+        files.write.mode("overwrite").parquet(f"{self.files_path}/batch_id={batch_id}")
+
+        touched = [r[0] for r in files.select(bucket).distinct().collect()]
+        schema = own.withColumn("batch_id", F.lit(0).cast("bigint")).withColumn("bucket", F.lit(0)).schema
+        received = self.spark.read.schema(schema).parquet(self.uploads_path)
+        received = received.where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(touched))
+        theirs = received.join(files, "file_name", "left_semi")
+        before = theirs.where(F.col("batch_id") < batch_id).select(*own.columns)
+        lines = upload_sale_lines(theirs.select(*own.columns))
+        return lines, upload_sale_lines(before).select("transaction_id")
+
+    def _current(self, lines: DataFrame, before: int) -> DataFrame:
+        """Without upload lines whose file a later batch, earlier than
+        ``before``, has read again."""
+        files = self.spark.read.schema("file_name string, batch_id bigint").parquet(self.files_path)
+        newest = files.where(F.col("batch_id") < before).groupBy("file_name").agg(F.max("batch_id").alias("newest"))
+        latest = (F.col("origin") == F.col("file_name")) & (F.col("file_batch") == F.col("newest"))
+        uploads = lines.where("file_batch is not null").join(newest, latest, "left_semi")
+        return lines.where("file_batch is null").unionByName(uploads)
+
+    def merge(self, raw: DataFrame, batch_id: int) -> None:
+        """Apply one batch of raw rows (the union stream's shape)."""
+        raw = raw.persist()
+        try:
+            self._merge(raw, batch_id)
+        finally:
+            raw.unpersist()
 
-    def _record(self, raw: DataFrame, batch_id: int) -> None:
+    def _merge(self, raw: DataFrame, batch_id: int) -> None:
         def table(name: str) -> DataFrame:
             return raw.where(F.col("table") == name).select(f"{name}.*")
 
-        lines = self._stacked(batch_sales=table("batch_sales"), api_responses=table("api_responses"))
-        lines.write.mode("overwrite").parquet(f"{self.lines_path}/batch_id={batch_id}")
-        table("upload_lines").write.mode("overwrite").parquet(f"{self.uploads_path}/batch_id={batch_id}")
-
-    def merge(self, raw: DataFrame, batch_id: int) -> None:
-        """Apply one batch of raw rows (the union stream's shape)."""
-        self._record(raw, batch_id)
-        lines = self.spark.read.parquet(self.lines_path).where(F.col("batch_id") <= batch_id)
-        uploads = self.spark.read.parquet(self.uploads_path).where(F.col("batch_id") <= batch_id)
-
-        own = F.col("batch_id") == batch_id
-        files = uploads.where(own).select("file_name").distinct()
-        theirs = uploads.join(files, "file_name", "left_semi")
-        touched = lines.where(own).select("transaction_id")
-        for version in (theirs, theirs.where(~own)):
-            touched = touched.unionByName(self._stacked(upload_lines=version.drop("batch_id")).select("transaction_id"))
-        touched = self._staged(touched.distinct(), batch_id, "touched")
-
-        every = lines.drop("batch_id").unionByName(self._stacked(upload_lines=uploads.drop("batch_id")))
-        valid = filter_valid_sales(dedup_transactions(_only(every, touched)))
-        new_rows = self._staged(fact_from_timed(timed_sales(valid), self.products), batch_id, "new_rows")
-
-        fact = self._table("fact_sales", before=batch_id)
-        months = _only(fact, touched).select(*MONTH).unionByName(new_rows.select(*MONTH)).distinct()
-        months = self._staged(months, batch_id, "months")
-        kept = _only(fact.join(F.broadcast(months), MONTH, "left_semi"), touched, "left_anti")
-        rewritten = kept.select(*S.FACT_COLUMNS).unionByName(new_rows.select(*S.FACT_COLUMNS))
+        uploads, given_before = self._conformed_uploads(table("upload_lines"), batch_id)
+        others = batch_sale_lines(table("batch_sales")).unionByName(api_sale_lines(table("api_responses")))
+        new = others.withColumn("file_batch", F.lit(None).cast("bigint")).unionByName(
+            uploads.withColumn("file_batch", F.lit(batch_id).cast("bigint"))
+        )
+        new = self._staged(new, batch_id, "lines")
+        touched = new.select("transaction_id").unionByName(given_before).distinct()
+        touched = self._staged(touched, batch_id, "touched")
+
+        stored = self._exists(self.lines.list_path)
+        self.lines.open(batch_id, stored)
+        # At most one row for each bucket.
+        buckets = [r[0] for r in touched.select(self.lines.bucket_of()).distinct().collect()]
+        folders = self.lines.folders(buckets, batch_id, stored)
+        earlier = self.lines.read(folders, new)
+        every = self._current(earlier.unionByName(new), batch_id + 1)
+        self.lines.add(new, every, folders, batch_id)
+        new_rows = self._staged(fact_from_timed(self._timed(every, touched), self.products), batch_id, "new_rows")
+
+        held = _with_month(self._timed(self._current(earlier, batch_id), touched), "transaction_timestamp")
+        months = self._staged(held.select(*MONTH).unionByName(new_rows.select(*MONTH)).distinct(), batch_id, "months")
+        # One number for each calendar month, so that other months' files are not read.
+        numbers = [r[0] for r in months.select(F.col("year") * 12 + F.col("month")).collect()]
+        fact = self._table("fact_sales", before=batch_id).where((F.col("year") * 12 + F.col("month")).isin(numbers))
+        rewritten = _only(fact, touched, "left_anti").select(*S.FACT_COLUMNS).unionByName(new_rows.select(*S.FACT_COLUMNS))
         for name, rows_of in MAINTAINED.items():
             path = f"{self.location}/{name}/batch_id={batch_id}"
             rows_of(rewritten).write.mode("overwrite").partitionBy(*MONTH).parquet(path)
             if name == "fact_sales":
                 rewritten = read_fact_parquet(self.spark, path)
+        self._record_inputs(raw, batch_id)
         months.write.mode("overwrite").parquet(f"{self.months_path}/batch_id={batch_id}")
 
+    def _timed(self, lines: DataFrame, touched: DataFrame) -> DataFrame:
+        """The valid sales that lines give for the touched ids."""
+        return timed_sales(filter_valid_sales(dedup_transactions(_only(lines, touched))))
+
+    # Which inputs were merged.
+
+    def _record_inputs(self, raw: DataFrame, batch_id: int) -> None:
+        """Note the input files of a batch under the number of this run, which is
+        one more than that of the last run that merged anything."""
+        if self.run is None:
+            earlier = self._inputs().agg(F.max("run")).first()[0] if self._exists(self.inputs_path) else None
+            self.run = (earlier or 0) + 1
+        source, file = F.lit(None).cast("string"), F.lit(None).cast("string")
+        for name, (label, column) in INPUT_FILES.items():
+            source = F.when(F.col("table") == name, F.lit(label)).otherwise(source)
+            file = F.when(F.col("table") == name, F.col(f"{name}.{column}").cast("string")).otherwise(file)
+        counted = raw.select(source.alias("source"), file.alias("input_file")).groupBy("source", "input_file")
+        path = f"{self.inputs_path}/run={self.run}/batch_id={batch_id}"
+        counted.agg(F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+
+    def _inputs(self) -> DataFrame:
+        schema = "source string, input_file string, rows bigint, run int, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(self.inputs_path)
+
+    def merged_inputs(self) -> DataFrame:
+        """One row per run, batch, source and input file, with the rows read
+        from it. ``replayed`` marks what an earlier run had merged already, but
+        stopped before the stream's checkpoint recorded the batch as done."""
+        inputs = self._inputs()
+        first = inputs.groupBy("batch_id", "source").agg(F.min("run").alias("first_run"))
+        return inputs.join(first, ["batch_id", "source"]).select(
+            "run", "batch_id", "source", "input_file", "rows", (F.col("run") > F.col("first_run")).alias("replayed")
+        )
+
     def _staged(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
         path = f"{self.location}/_stage/{name}/batch_id={batch_id}"
         df.write.mode("overwrite").parquet(path)
