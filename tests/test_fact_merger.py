@@ -17,7 +17,7 @@ def _landed(inputs, batch: int, batches: int):
         table = getattr(inputs, name)
         share = F.pmod(F.xxhash64(*[f.name for f in schema.fields]), F.lit(batches)) == batch
         columns = [
-            (F.struct(*[F.col(f.name).cast(f.dataType) for f in s.fields]) if other == name else F.lit(None).cast(s)).alias(other)
+            (F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in s.fields]) if other == name else F.lit(None).cast(s)).alias(other)
             for other, s in RAW.items()
         ]
         parts.append(table.where(share).select(F.lit(name).alias("table"), *columns))

@@ -263,13 +263,13 @@ def _only(rows: DataFrame, touched: DataFrame, how: str = "left_semi") -> DataFr
 
 
 def run_increment(
-    spark: SparkSession, landing: str, dim_products: DataFrame, location: str, checkpoint: str
+    spark: SparkSession, landing: str, dim_products: DataFrame, location: str, checkpoint: str, buckets: int = BUCKETS
 ) -> FactMerger:
     """Merge everything landed since the last increment and stop. The stream
     checkpoint is the durable record of processed input files, so increments
     can be run at any cadence, and a stopped increment resumes where the last
     committed batch ended."""
-    query = start_fact_stream(spark, landing, dim_products, location, checkpoint, available_now=True)
+    query = start_fact_stream(spark, landing, dim_products, location, checkpoint, available_now=True, buckets=buckets)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -284,11 +284,13 @@ def start_fact_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start the streaming merge of the landing area into the fact under
     ``location``; progress is kept in ``checkpoint``. With ``available_now``
-    the query processes what has landed and stops."""
-    merger = FactMerger(spark, dim_products, location)
+    the query processes what has landed and stops. ``buckets`` is the number of
+    buckets of sale lines at a new location."""
+    merger = FactMerger(spark, dim_products, location, buckets)
     writer = read_landing(spark, landing, max_files_per_trigger).writeStream.foreachBatch(
         lambda df, batch_id: merger.merge(df, batch_id)
     ).option("checkpointLocation", checkpoint)
