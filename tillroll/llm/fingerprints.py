@@ -87,9 +87,12 @@ def signatures(texts: list[bytes]) -> np.ndarray:
 
 
 def _compare(doc_ids: list, texts: list[str], following: list[str]) -> list[tuple]:
-    """Result columns of documents, given the text that follows each."""
+    """Result columns of documents, given the text that follows each. Each
+    distinct text is sampled once: most are both a document and the next one."""
     edited = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(texts, following)]
-    own, changed, after = np.split(signatures([t.encode() for t in [*texts, *edited, *following]]), 3)
+    number: dict[str, int] = {}
+    which = [number.setdefault(t, len(number)) for t in [*texts, *edited, *following]]
+    own, changed, after = np.split(signatures([t.encode() for t in number])[which], 3)
     spell = [base64.b64encode(s.astype("<u2").tobytes()).decode() for s in np.concatenate([own, changed])]
     near_edited, near_next = (own == changed).mean(1), (own == after).mean(1)
     digests = [hashlib.sha256(e.encode()).hexdigest() for e in edited]
