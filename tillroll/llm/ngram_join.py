@@ -4,8 +4,10 @@ Finds every pair of sets whose Jaccard similarity reaches a threshold, and
 returns the groups that such links connect.
 
 1. Signatures. Two linked sets differ in few n-grams. Each set is dealt by hash
-   into more parts than that, so linked sets have a part in common; its hash is
-   a signature. Sets connected by common signatures form a block.
+   into more parts than that, so linked sets have parts in common; a part's hash
+   is a signature. Sets that have fewer signatures in common with others than a
+   link needs are done; most that only share a passage are among them. The rest,
+   connected by common signatures of one size class, form blocks.
 2. Prefix tree. A block's sets, in one global order of n-grams, are stored in a
    trie. Each set is compared with whole subtrees at once: the overlap with a
    shared prefix is counted once, and a subtree is left as soon as the n-grams
@@ -43,6 +45,7 @@ SETS = pa.schema(
         "n_shingles": pa.int64(),
         "set_id": pa.int64(),
         "signatures": pa.list_(pa.int64()),
+        "needed": pa.list_(pa.int64()),
     }
 )
 SHINGLES = pa.schema({"set_id": pa.int64(), "block": pa.int64(), "parts": pa.int64(), "shingles": pa.binary()})
@@ -55,10 +58,11 @@ class Signatures:
     Linked sets differ in at most ``smaller * (100 - percent) / percent``
     n-grams. Sizes fall into classes, a class's parts are one more than its
     largest set may differ by, plus spare ones. A set has the signatures of its
-    own class and, if a smaller partner may be in the class below, of that.
+    own class and, if a smaller partner may be in the class below, of that. The
+    lowest bit of a signature is that of its class's number.
     Parts of one n-gram, or none, say little. They give no signature unless the
-    set has more of them than there are spare parts: of the parts that linked
-    sets have in common, one is then left that both give.
+    set has more of them than the class may leave out: of the parts that linked
+    sets have in common, as many as the class needs are then left that both give.
     """
 
     def __init__(self, percent: int):
@@ -68,19 +72,34 @@ class Signatures:
         while self.starts[-1] < 1 << 40:
             self.starts.append(max(self.starts[-1] + 1, math.ceil(self.starts[-1] * self.ratio)))
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
+    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The signatures, and how many of them a partner has at least: of those
+        with an even class, and of those with an odd one."""
         size = len(shingles)
         own = int(np.searchsorted(self.starts, size, side="right")) - 1
         below = own and math.ceil(size * self.percent / 100) < self.starts[own]
-        return np.concatenate([self._of_class(shingles, c) for c in ([own, own - 1] if below else [own])])
-
-    def _of_class(self, shingles: np.ndarray, number: int) -> np.ndarray:
+        found, needed = [], [1, 1]
+        for number in [own, own - 1] if below else [own]:
+            signatures = self._of_class(shingles, number)
+            found.append((signatures & ~np.uint64(1)) | np.uint64(number & 1))
+            needed[number & 1] = self._parts(number)[2]
+        return np.concatenate(found), needed
+
+    def _parts(self, number: int) -> tuple[int, int, int]:
+        """Parts of a class, how many of them may be left out, and how many that
+        both sets of a link then give."""
         differ = (self.starts[number + 1] - 1) * (100 - self.percent) // self.percent
         if not differ:  # only identical sets are linked, and those are one set
-            return np.empty(0, np.uint64)
+            return 0, 0, 1
         expected = self.starts[number] / (differ + 1)
-        spare = 1 + int(2 * (differ + 1) * math.exp(-expected) * (1 + expected))
-        parts = differ + 1 + spare
+        empty = 2 * (differ + 1) * math.exp(-expected)
+        spare, omitted = 1 + int(empty * (1 + expected)), 1 + int(empty)
+        return differ + 1 + spare, omitted, 1 + spare - omitted
+
+    def _of_class(self, shingles: np.ndarray, number: int) -> np.ndarray:
+        parts, omitted, _ = self._parts(number)
+        if not parts:
+            return np.empty(0, np.uint64)
         # The set is sorted, so the parts, by leading bits, are runs of it.
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
@@ -88,7 +107,7 @@ class Signatures:
         count = np.diff(first, append=len(shingles))
         named = W.mix(sums + W.mix(part[first] + np.uint64(number << 32)))
         for least in (2, 1):
-            if parts - np.count_nonzero(count >= least) <= spare:
+            if parts - np.count_nonzero(count >= least) <= omitted:
                 return named[count >= least]
         empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
         return np.concatenate([named, W.mix(W.mix(empty + np.uint64(number << 32)))])
@@ -101,7 +120,9 @@ def _shingle_sets(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
 
 
 def _set_id(shingles: np.ndarray) -> int:
-    return int(W.mix(np.array([W.mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].astype(np.int64))
+    """A hash of the set, always even."""
+    named = W.mix(np.array([W.mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))
+    return int(named[0].astype(np.int64)) & ~1
 
 
 class PrefixTree:
@@ -214,23 +235,25 @@ def shingle_groups(docs: DataFrame, n: int, percent: int, task_shingles: int = T
     signatures = Signatures(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # a set that a task meets again gives no more signatures
         for batch in W.slices(batches):
             found = []
             for shingles in _shingle_sets(W.texts_as_bytes(batch["text"]), n):
-                some = len(shingles) > 0
-                own = signatures.of(shingles).astype(np.int64) if some else []
-                found.append((len(shingles), _set_id(shingles) if some else None, own))
+                set_id = _set_id(shingles) if len(shingles) else None
+                own, needed = np.empty(0, np.uint64), None
+                if set_id is not None and set_id not in seen:
+                    own, needed = signatures.of(shingles)
+                    seen.add(set_id)
+                found.append((len(shingles), set_id, own.astype(np.int64), needed))
             yield record_batch(SETS, [batch["doc_id"], batch["row_key"], *zip(*found)])
 
     sets = saved(rows.mapInArrow(describe, spark_schema(SETS)), "shingle-sets")
-    members = sets.select("set_id", F.explode("signatures").alias("signature"))
-    hub = F.min("set_id").over(Window.partitionBy("signature"))
-    blocks = connected_components(members.select(F.col("set_id").alias("node"), hub.alias("root")))
+    blocks = connected_components(_near_sets(sets))
 
     # One row of the documents for each set that shares a block with another.
     blocks = blocks.unionAll(blocks.select(F.col("root").alias("node"), "root").distinct())
     wanted = (
-        sets.join(blocks.withColumnRenamed("node", "set_id"), "set_id")
+        sets.join(blocks.select(F.col("node").bitwiseAND(-2).alias("set_id"), "root"), "set_id")
         .groupBy("set_id", F.col("root").alias("block"))
         .agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
     )
@@ -251,6 +274,25 @@ def shingle_groups(docs: DataFrame, n: int, percent: int, task_shingles: int = T
     return grouped.select("doc_id", "row_key", "n_shingles", F.coalesce("root", "set_id").alias("group"))
 
 
+def _near_sets(sets: DataFrame) -> DataFrame:
+    """(node, root): sets that may have links, each with the smallest such set of
+    each of its signatures. A set is two nodes, its id for signatures of an even
+    size class and the number after it for those of an odd one."""
+    members = sets.select("set_id", F.explode("signatures").alias("signature"))
+    same = Window.partitionBy("signature")
+    others = members.withColumn("least", F.min("set_id").over(same)).withColumn("most", F.max("set_id").over(same))
+    common = saved(others.where("least <> most").select("set_id", "signature"), "signatures")
+    odd = F.col("signature").bitwiseAND(1).alias("odd")
+    # A set that several tasks met is counted for each, which keeps it.
+    counts = common.groupBy("set_id", odd).agg(F.count("*").alias("common"))
+    needed = sets.where("needed is not null").select("set_id", F.posexplode("needed").alias("odd", "needed"))
+    near = counts.join(needed.distinct(), ["set_id", "odd"]).where("common >= needed").select("set_id", "odd")
+    common = common.withColumn("odd", odd).join(near, ["set_id", "odd"], "left_semi")
+    roots = common.groupBy("signature").agg(F.min("set_id").alias("root"))
+    node, root = F.col("set_id") + F.col("odd"), F.col("root") + F.col("odd")
+    return common.join(roots, "signature").select(node.alias("node"), root.alias("root")).where("node <> root").distinct()
+
+
 def _links(spelled: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     """(node, root) for every set that is linked with a smaller one."""
     divided = wanted.where("parts > 1")
@@ -261,10 +303,10 @@ def _links(spelled: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     shared = F.pmod(F.xxhash64("set_id"), F.col("parts") * 1000) < SHARED_SETS
     everywhere = F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(part))
     task = spelled.select("*", F.explode(everywhere).alias("part")) if large else spelled.withColumn("part", F.lit(0))
-    links = saved(task.groupBy("block", "part").applyInPandas(_link_task(percent), LINKS), "links")
+    # Sets of two blocks connect what is linked in either.
+    links = connected_components(task.groupBy("block", "part").applyInPandas(_link_task(percent), LINKS))
     if not large:
         return links
-    links = connected_components(links)
     # A divided block is settled if all its sets are connected by now.
     label = F.coalesce("root", "set_id")
     open_blocks = (
