@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas as S
-from tillroll.operators import analytics, conform, customers, marts, measures, planning, quality, reports, segments
+from tillroll.operators import analytics, conform, customers, marts, measures, planning, quality, reconciliation, reports, segments
 from tillroll.operators import fact as fact_ops
 from tillroll.plans import nightly, publish
 from tillroll.plans.workspace import new_run_folder
@@ -425,6 +425,14 @@ def customer_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
     return customers.customer_cohort_retention(_fact(spark, input_dir)[1])
 
 
+def product_returns(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reconciliation.product_returns(conform.dedup_transactions(conform.stacked_sales(read_inputs(spark, input_dir))))
+
+
+def till_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reconciliation.till_reconciliation(_timed(spark, input_dir)[1])
+
+
 def customer_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stores what each customer bought first, as the clustering reads it often."""
     path = f"{new_run_folder(spark, 'segments')}/purchases"
