@@ -269,6 +269,17 @@ def test_repeated_text(spark, docs, empty, rows, monkeypatch, per_task):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_sets_with_a_common_passage_are_compared_apart(monkeypatch):
+    """Pairs of near copies that all hold one passage: each pair has its own tree."""
+    pairs = [np.arange(1000 * k, 1000 * k + 80, dtype=np.uint64) for k in range(1, 31)]
+    passage = np.arange(20, dtype=np.uint64)
+    sets = [np.concatenate([passage, own[cut:]]) for cut in (0, 5) for own in pairs]
+    compared, tree = [], ngram_join.PrefixTree
+    monkeypatch.setattr(ngram_join, "PrefixTree", lambda sets, sizes: compared.append(len(sets)) or tree(sets, sizes))
+    assert ngram_join.link_sets(sets, 80).tolist() == [*range(30), *range(30)]
+    assert compared == [2] * 30
+
+
 def test_language_model(docs, empty, rows):
     got = {r.doc_id: r for r in lm_scoring.score_documents(docs).collect()}
 

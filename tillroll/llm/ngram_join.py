@@ -8,8 +8,9 @@ returns the groups that such links connect.
    is a signature. Sets that have fewer signatures in common with others than a
    link needs are done; most that only share a passage are among them. The rest,
    connected by common signatures of one size class, form blocks.
-2. Prefix tree. A block's sets, in one global order of n-grams, are stored in a
-   trie. Each set is compared with whole subtrees at once: the overlap with a
+2. Prefix tree. Linked sets have one of their rarest n-grams in common, so a block
+   falls apart into sets that such n-grams connect. These, in one order of n-grams,
+   are stored in a trie. Each set is compared with whole subtrees at once: the overlap with a
    shared prefix is counted once, and a subtree is left as soon as the n-grams
    that remain cannot reach the threshold.
 3. Blocks too large for one task are dealt into parts that share some sets; if
@@ -182,8 +183,40 @@ class PrefixTree:
             inside[own] = False
 
 
+def _near_parts(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Indices of sets that links may connect, apart from all others. A link leaves
+    out few n-grams of a set: of one more than that, the rarest, the sets that it
+    joins have one in common."""
+    sizes = np.array([len(s) for s in sets])
+    _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((token, count[token], owner))
+    place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = order[place <= (sizes * (100 - percent) // 100)[owner]]
+    rare = rare[np.argsort(token[rare], kind="stable")]
+    owner, first = owner[rare], np.flatnonzero(np.diff(token[rare], prepend=-1))
+    holders, least = np.diff(first, append=len(rare)), np.arange(len(sets))
+    while True:
+        now = least.copy()
+        np.minimum.at(now, owner, np.repeat(np.minimum.reduceat(least[owner], first), holders))
+        now = now[now]
+        if (now == least).all():
+            break
+        least = now
+    order = np.argsort(least, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(least[order])) + 1)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the smallest index of those it is connected with by links."""
+    group = np.arange(len(sets))
+    for part in _near_parts(sets, percent):
+        if len(part) > 1:
+            group[part] = part[_link_part([sets[k] for k in part], percent)]
+    return group
+
+
+def _link_part(sets: list[np.ndarray], percent: int) -> np.ndarray:
     group = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
     kept = np.arange(len(sets))
