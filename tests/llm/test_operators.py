@@ -307,6 +307,18 @@ def test_language_model_learns_from_every_document(spark):
     assert min(got[i] for i in asked) > -0.5
 
 
+def test_documents_teach_as_often_in_a_large_corpus(spark, monkeypatch):
+    """By how many words a corpus has in all, nothing is left out."""
+    learnt, mean = [], lm_scoring._mean
+    monkeypatch.setattr(lm_scoring, "_mean", lambda parts: learnt.append(mean(parts)) or learnt[-1])
+    docs = spark.createDataFrame([(i, "a b c") for i in range(50)], "doc_id long, text string")
+    end = np.array([0], np.uint64)
+    for total in (200, 8_000_000):
+        learnt.clear()
+        lm_scoring.train(docs, lm_scoring.Vocabulary(end, np.array([50]), total, 4))
+        assert sum(words for words, _ in learnt) == 2 * 200
+
+
 def test_toxicity_of_unseen_documents(spark, empty):
     random = np.random.default_rng(1)
     words = ["".join(random.choice(list("abcdefgh"), 4)) for _ in range(300)]

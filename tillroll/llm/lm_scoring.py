@@ -31,9 +31,9 @@ CLASSES, CLASS_WORDS = 32, 32
 NETWORK_WORDS = CLASSES * CLASS_WORDS
 #: Most frequent words whose counts every task holds; others are joined.
 HELD_WORDS = 1 << 17
-#: Rounds of learning. Up to FEW_WORDS in all, each goes over all documents; of
-#: more, each takes a half or a quarter, so that every document has its turn.
-ROUNDS, FEW_WORDS = 4, 4_000_000
+#: Rounds of learning. Each takes one of so many parts of the documents in turn, so
+#: that every document teaches in two rounds.
+ROUNDS, PARTS = 4, 2
 #: Streams of text that are learnt side by side at most, and words of each that
 #: make one update.
 STREAMS, UNROLLED = 256, 24
@@ -244,10 +244,9 @@ def _mean(parts: Iterator[tuple[int, bytes]]) -> tuple[int, np.ndarray | None]:
 def train(training: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
     """A network that has learnt from every word of the documents."""
     model = LanguageModel(vocabulary)
-    parts = 1 << min(ROUNDS.bit_length() - 1, (vocabulary.total // FEW_WORDS).bit_length())
     for number in range(ROUNDS if vocabulary.total else 0):
         shared = training.sparkSession.sparkContext.broadcast(model)
-        rate = 0.01 * (1 - number / ROUNDS)
+        rate = 0.02 * (1 - number / ROUNDS)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
             own, learnt = LanguageModel(shared.value.vocabulary), 0
@@ -265,7 +264,7 @@ def train(training: DataFrame, vocabulary: Vocabulary) -> LanguageModel:
             if words:
                 yield record_batch(LEARNT, [[words], [mean.astype(np.float32).tobytes()]])
 
-        turn = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == number % parts).select("text")
+        turn = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) == number % PARTS).select("text")
         learnt = turn.mapInArrow(learn, spark_schema(LEARNT))
         merged = learnt.repartition(1 + math.isqrt(vocabulary.total // MERGED_WORDS)).mapInArrow(merge, spark_schema(LEARNT))
         words, mean = _mean((r["words"], r["weights"]) for r in merged.toLocalIterator())
