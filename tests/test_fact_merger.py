@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.fact import build_fact
 from tillroll.sources import read_inputs
-from tillroll.streaming.fact_stream import RAW, FactMerger
+from tillroll.streaming.fact_stream import RAW, FactMerger, with_several_lines
 
 
 def _landed(inputs, batch: int, batches: int):
@@ -36,3 +36,11 @@ def test_merged_batches_equal_the_build(spark, data_root, tmp_path):
     fact, built = merger.fact(), build_fact(inputs)
     assert fact.exceptAll(built).count() == 0
     assert built.exceptAll(fact).count() == 0
+
+
+def test_ids_with_one_line_are_not_compared(spark):
+    def ids(*values):
+        return spark.createDataFrame([(v,) for v in values], "transaction_id string")
+
+    several = with_several_lines(ids("a", "b", "old", "old", None), ids("a", "new", "twice", "twice", None), ids("b"))
+    assert {r[0] for r in several.collect()} == {"a", "b", "twice", None}

@@ -10,9 +10,10 @@ reads all three, and each micro-batch is merged into the fact by
    as a whole.
 2. The touched transaction ids are those of the batch's lines and those that the
    files it touched gave before. Sale lines are kept in buckets of the id
-   (``line_store``), and only the buckets of touched ids are read. Their fact rows
-   are recomputed with the same dedup, validity, time parsing and pricing as the
-   nightly build.
+   (``line_store``), and only the buckets of touched ids are read. Most ids have one
+   line, so the ids alone tell first which lines are to be compared and which fact
+   rows may change. The fact rows of touched ids are computed with the same dedup,
+   validity, time parsing and pricing as the nightly build.
 3. The months that held or now hold a touched id are written anew, with their
    summaries, under the batch's id. Last comes the list of these months. Readers
    take each month from the newest batch that lists it.
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import schemas as S
-from tillroll.operators.conform import dedup_transactions, filter_valid_sales, timed_sales
+from tillroll.operators.conform import SOURCED_COLUMNS, dedup_transactions, filter_valid_sales, timed_sales
 from tillroll.operators.fact import fact_from_timed
 from tillroll.operators.fact_sql import FACT_CTES
 from tillroll.operators.marts import category_performance, daily_sales
@@ -39,7 +40,7 @@ from tillroll.sinks.files import read_fact_parquet
 from tillroll.sources.api import api_sale_lines
 from tillroll.sources.batch import batch_sale_lines
 from tillroll.sources.uploads import upload_sale_lines
-from tillroll.streaming.line_store import BUCKETS, LineStore
+from tillroll.streaming.line_store import BUCKETS, LineStore, first_lines
 
 RAW = {"batch_sales": S.BATCH_SALES, "api_responses": S.API_RESPONSES, "upload_lines": S.UPLOAD_LINES}
 MONTH = ["year", "month"]
@@ -191,8 +192,8 @@ class FactMerger:
             uploads.withColumn("file_batch", F.lit(batch_id).cast("bigint"))
         )
         new = self._staged(new, batch_id, "lines")
-        touched = new.select("transaction_id").unionByName(given_before).distinct()
-        touched = self._staged(touched, batch_id, "touched")
+        given_before = self._staged(given_before.distinct(), batch_id, "given_before")
+        touched = new.select("transaction_id").unionByName(given_before)
 
         stored = self._exists(self.lines.list_path)
         self.lines.open(batch_id, stored)
@@ -200,28 +201,35 @@ class FactMerger:
         buckets = [r[0] for r in touched.select(self.lines.bucket_of()).distinct().collect()]
         folders = self.lines.folders(buckets, batch_id, stored)
         earlier = self.lines.read(folders, new)
-        every = self._current(earlier.unionByName(new), batch_id + 1)
-        self.lines.add(new, every, folders, batch_id)
-        new_rows = self._staged(fact_from_timed(self._timed(every, touched), self.products), batch_id, "new_rows")
-
-        held = _with_month(self._timed(self._current(earlier, batch_id), touched), "transaction_timestamp")
-        months = self._staged(held.select(*MONTH).unionByName(new_rows.select(*MONTH)).distinct(), batch_id, "months")
+        several = self._staged(with_several_lines(earlier, new, given_before), batch_id, "several")
+        alone, beside = _only(new, several, "left_anti"), _only(new, several)
+        kept = alone.unionByName(first_lines(beside))
+        self.lines.add(kept, self._current(earlier.unionByName(kept), batch_id + 1), folders, batch_id)
+
+        earlier = self._staged(_only(earlier, several), batch_id, "earlier")
+        compared = self._current(earlier.unionByName(beside), batch_id + 1)
+        first = dedup_transactions(compared).unionByName(alone.select(*SOURCED_COLUMNS))
+
+        # The folder takes the new rows first, and then the other rows of their months.
+        path = f"{self.location}/fact_sales/batch_id={batch_id}"
+        new_rows = fact_from_timed(timed_sales(filter_valid_sales(first)), self.products)
+        new_rows.write.mode("overwrite").partitionBy(*MONTH).parquet(path)
+        held = timed_sales(filter_valid_sales(dedup_transactions(self._current(earlier, batch_id))))
+        months = _with_month(held, "transaction_timestamp").select(*MONTH)
+        months = months.unionByName(read_fact_parquet(self.spark, path).select(*MONTH)).distinct()
+        months = self._staged(months, batch_id, "months")
         # One number for each calendar month, so that other months' files are not read.
         numbers = [r[0] for r in months.select(F.col("year") * 12 + F.col("month")).collect()]
         fact = self._table("fact_sales", before=batch_id).where((F.col("year") * 12 + F.col("month")).isin(numbers))
-        rewritten = _only(fact, touched, "left_anti").select(*S.FACT_COLUMNS).unionByName(new_rows.select(*S.FACT_COLUMNS))
+        _only(fact, several, "left_anti").write.mode("append").partitionBy(*MONTH).parquet(path)
+        rewritten = read_fact_parquet(self.spark, path)
         for name, rows_of in MAINTAINED.items():
-            path = f"{self.location}/{name}/batch_id={batch_id}"
-            rows_of(rewritten).write.mode("overwrite").partitionBy(*MONTH).parquet(path)
-            if name == "fact_sales":
-                rewritten = read_fact_parquet(self.spark, path)
+            if name != "fact_sales":
+                path = f"{self.location}/{name}/batch_id={batch_id}"
+                rows_of(rewritten).write.mode("overwrite").partitionBy(*MONTH).parquet(path)
         self._record_inputs(raw, batch_id)
         months.write.mode("overwrite").parquet(f"{self.months_path}/batch_id={batch_id}")
 
-    def _timed(self, lines: DataFrame, touched: DataFrame) -> DataFrame:
-        """The valid sales that lines give for the touched ids."""
-        return timed_sales(filter_valid_sales(dedup_transactions(_only(lines, touched))))
-
     # Which inputs were merged.
 
     def _record_inputs(self, raw: DataFrame, batch_id: int) -> None:
@@ -258,8 +266,18 @@ class FactMerger:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def _only(rows: DataFrame, touched: DataFrame, how: str = "left_semi") -> DataFrame:
-    return rows.join(touched, rows["transaction_id"].eqNullSafe(touched["transaction_id"]), how)
+def with_several_lines(earlier: DataFrame, new: DataFrame, given_before: DataFrame) -> DataFrame:
+    """The touched ids that have more than one line. All others are in one new
+    line, which needs no comparison and has no fact row yet."""
+    ids = new.select("transaction_id").unionByName(given_before).withColumn("touched", F.lit(True))
+    ids = ids.unionByName(earlier.select("transaction_id", F.lit(False).alias("touched")))
+    counted = ids.groupBy("transaction_id").agg(F.count("*").alias("lines"), F.bool_or("touched").alias("touched"))
+    return counted.where("touched and lines > 1").select("transaction_id")
+
+
+def _only(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    ids = ids.select(F.col("transaction_id").alias("_id"))
+    return rows.join(ids, F.col("transaction_id").eqNullSafe(F.col("_id")), how)
 
 
 def run_increment(

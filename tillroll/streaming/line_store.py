@@ -72,13 +72,13 @@ class LineStore:
         return self.spark.read.schema(like.schema).parquet(*paths)
 
     def add(self, new: DataFrame, current: DataFrame, folders: dict[int, list[int]], batch_id: int) -> None:
-        """Keep the lines of a batch. ``current`` holds them and all earlier
-        ones that still count, of the touched buckets."""
+        """Keep the ``first_lines`` of a batch. ``current`` holds them and all
+        earlier ones that still count, of the touched buckets."""
         full = [b for b, batches in folders.items() if len(batches) >= self.merged_after]
         bucket = self.bucket_of()
-        rows = _first_lines(new)
+        rows = new
         if full:
-            rows = _first_lines(new.where(~bucket.isin(full))).unionByName(_first_lines(current.where(bucket.isin(full))))
+            rows = new.where(~bucket.isin(full)).unionByName(first_lines(current.where(bucket.isin(full))))
         path = f"{self.lines_path}/batch_id={batch_id}"
         rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
@@ -94,7 +94,7 @@ class LineStore:
         return self.spark.read.schema(schema).parquet(path).select("bucket").distinct()
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
+def first_lines(lines: DataFrame) -> DataFrame:
     """Upload lines, and of the others the first of each id."""
     others = lines.where("file_batch is null").drop("file_batch")
     first = dedup_transactions(others, keep_precedence=True).withColumn("file_batch", F.lit(None).cast("bigint"))
