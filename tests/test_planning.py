@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -64,3 +65,9 @@ def test_a_large_basket_is_paired_in_parts(spark):
     got = products_bought_together(spark.createDataFrame(sales, "customer_id string, sale_date date, product_id string"), 100, 7)
     want = Counter(pair for (c, _), own in baskets.items() if c in ("C1", "C2") for pair in permutations([f"P{p:02}" for p in own], 2))
     assert {(r["product_id"], r["other_product_id"]): r["baskets"] for r in got.collect()} == want
+
+
+def test_two_products_are_counted_once(spark):
+    sales = spark.createDataFrame([("C1", dt.date(2024, 1, 1), "P1")], "customer_id string, sale_date date, product_id string")
+    joins = [line for line in products_bought_together(sales)._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert any(re.search(r"product_id#\d+ < other_product_id#\d+", line) for line in joins)
