@@ -7,8 +7,8 @@ import tempfile
 
 from tests import fixtures
 from tillroll.operators import marts, measures, reports
-from tillroll.operators.conform import dedup_transactions, stacked_sales
-from tillroll.operators.fact import build_fact
+from tillroll.operators.conform import dedup_transactions, stacked_sales, timed_sales
+from tillroll.operators.fact import build_fact, fact_by_month, valid_sales
 from tillroll.plans import queries
 from tillroll.sinks.files import read_fact_parquet, write_fact_parquet
 from tillroll.sources import read_inputs
@@ -61,3 +61,11 @@ def test_period_measures_and_key_checks_read_sales_few_times(spark, sf001):
     for measure in (measures.ytd_revenue, measures.prior_year_revenue, measures.yoy_growth):
         assert _plan(measure(fact)).count("batch_sales.parquet") <= 2
     assert _plan(queries.check_primary_keys(spark, sf001)).count("batch_sales.parquet") == 0  # one written fact
+
+
+def test_the_written_fact_moves_without_derived_columns(spark):
+    inputs = fixtures.edge_inputs(spark)
+    fact = fact_by_month(timed_sales(valid_sales(inputs)), inputs.dim_products)
+    moved = fact._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")[1]
+    assert not any(name in moved for name in ("calculated_total", "gross_profit", "day_of_week"))
+    assert fact.exceptAll(build_fact(inputs)).isEmpty() and build_fact(inputs).exceptAll(fact).isEmpty()
