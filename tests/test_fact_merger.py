@@ -38,6 +38,15 @@ def test_merged_batches_equal_the_build(spark, data_root, tmp_path):
     assert built.exceptAll(fact).count() == 0
 
 
+def test_a_batch_is_not_held_in_memory(spark, data_root, tmp_path, monkeypatch):
+    inputs = read_inputs(spark, f"{data_root}/sf0.001")
+    merger, held = FactMerger(spark, inputs.dim_products, str(tmp_path), buckets=3), []
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr(merger, "_record_inputs", lambda *_: held.append(set(spark.sparkContext._jsc.getPersistentRDDs())))
+    merger.merge(_landed(inputs, 0, 3), 0)
+    assert held == [before]
+
+
 def test_ids_with_one_line_are_not_compared(spark):
     def ids(*values):
         return spark.createDataFrame([(v,) for v in values], "transaction_id string")

@@ -52,6 +52,8 @@ INPUT_FILES = {
 }
 #: Folders that raw upload lines are dealt into by file name. Stored lines depend on it.
 FILE_BUCKETS = 16
+#: Rows of a staged file. A task that reads staged rows sorts them by month in memory.
+STAGED_ROWS = 200_000
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -176,13 +178,9 @@ class FactMerger:
 
     def merge(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one batch of raw rows (the union stream's shape)."""
-        raw = raw.persist()
-        try:
-            self._merge(raw, batch_id)
-        finally:
-            raw.unpersist()
+        # Several steps read the batch, each only some columns. It may be larger than memory.
+        raw = self._staged(raw, batch_id, "raw")
 
-    def _merge(self, raw: DataFrame, batch_id: int) -> None:
         def table(name: str) -> DataFrame:
             return raw.where(F.col("table") == name).select(f"{name}.*")
 
@@ -262,7 +260,7 @@ class FactMerger:
 
     def _staged(self, df: DataFrame, batch_id: int, name: str) -> DataFrame:
         path = f"{self.location}/_stage/{name}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").options(maxRecordsPerFile=STAGED_ROWS, compression="zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
