@@ -47,6 +47,24 @@ def test_a_batch_is_not_held_in_memory(spark, data_root, tmp_path, monkeypatch):
     assert held == [before]
 
 
+def test_a_batch_is_staged_for_many_tasks(spark, data_root, tmp_path):
+    inputs = read_inputs(spark, f"{data_root}/sf0.001")
+    copies = inputs.api_responses.crossJoin(spark.range(50))  # made up: the same pages under other ids
+    pages = copies.withColumn("response_id", F.col("response_id") * 50 + F.col("id")).drop("id").coalesce(1)
+    merger = FactMerger(spark, inputs.dim_products, str(tmp_path), buckets=3)
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(least, "1b")
+    try:
+        merger.merge(_landed(inputs.with_tables(api_responses=pages), 0, 2), 0)
+    finally:
+        spark.conf.unset(least)
+    staged = spark.read.parquet(f"{tmp_path}/_stage/pages/batch_id=0")
+    assert len(staged.inputFiles()) > 1
+    # Lines of batch files stay in the raw rows and are not written a second time.
+    sources = spark.read.parquet(f"{tmp_path}/_stage/lines/batch_id=0").select("source").distinct()
+    assert {r[0] for r in sources.collect()} == {"api", "upload"}
+
+
 def test_ids_with_one_line_are_not_compared(spark):
     def ids(*values):
         return spark.createDataFrame([(v,) for v in values], "transaction_id string")

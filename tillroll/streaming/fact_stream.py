@@ -52,8 +52,9 @@ INPUT_FILES = {
 }
 #: Folders that raw upload lines are dealt into by file name. Stored lines depend on it.
 FILE_BUCKETS = 16
-#: Rows of a staged file. A task that reads staged rows sorts them by month in memory.
-STAGED_ROWS = 200_000
+#: Rows of a staged file. A task that reads staged rows sorts them by month in memory. Spark
+#: counts 4 MB for opening a file, so a task of 128 MB gets some 30 files, however small.
+STAGED_ROWS = 50_000
 
 
 def read_landing(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -185,11 +186,14 @@ class FactMerger:
             return raw.where(F.col("table") == name).select(f"{name}.*")
 
         uploads, given_before = self._conformed_uploads(table("upload_lines"), batch_id)
-        others = batch_sale_lines(table("batch_sales")).unionByName(api_sale_lines(table("api_responses")))
-        new = others.withColumn("file_batch", F.lit(None).cast("bigint")).unionByName(
-            uploads.withColumn("file_batch", F.lit(batch_id).cast("bigint"))
-        )
-        new = self._staged(new, batch_id, "lines")
+        no_file = F.lit(None).cast("bigint")
+        # A few small files hold many sales. Dealt anew, their pages are parsed by all tasks.
+        pages = self._staged(table("api_responses").repartition("response_id"), batch_id, "pages")
+        parsed = api_sale_lines(pages).withColumn("file_batch", no_file)
+        parsed = parsed.unionByName(uploads.withColumn("file_batch", F.lit(batch_id).cast("bigint")))
+        # Lines of batch files need no parsing: they are read from the raw rows.
+        lines = batch_sale_lines(table("batch_sales")).withColumn("file_batch", no_file)
+        new = lines.unionByName(self._staged(parsed, batch_id, "lines"))
         given_before = self._staged(given_before.distinct(), batch_id, "given_before")
         touched = new.select("transaction_id").unionByName(given_before)
 
@@ -200,8 +204,9 @@ class FactMerger:
         folders = self.lines.folders(buckets, batch_id, stored)
         earlier = self.lines.read(folders, new)
         several = self._staged(with_several_lines(earlier, new, given_before), batch_id, "several")
-        alone, beside = _only(new, several, "left_anti"), _only(new, several)
-        kept = alone.unionByName(first_lines(beside))
+        alone = _only(new, several, "left_anti")
+        beside = self._staged(first_lines(_only(new, several)), batch_id, "beside")
+        kept = alone.unionByName(beside)
         self.lines.add(kept, self._current(earlier.unionByName(kept), batch_id + 1), folders, batch_id)
 
         earlier = self._staged(_only(earlier, several), batch_id, "earlier")
